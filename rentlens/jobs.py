@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens import DEFAULT_AS_OF
 from rentlens.plans import gold, marts, silver
+from rentlens.plans.warehouse import HISTORY, LISTINGS, QUARANTINE, Warehouse
+from rentlens.session import scratch_folder
 from rentlens.sources.raw import RawInputs, read_inputs
 
 
@@ -64,3 +66,242 @@ def dm_host_neighbourhood(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     s = _star(spark, data_dir)
     return marts.sorted_by(marts.dm_host_neighbourhood(s.fact, s.dm_host, as_of),
                            ["host_neighbourhood_lga", "year", "month"])
+
+
+# ---------------------------------------------------------------- stored warehouse
+
+def _warehouse(spark: SparkSession, label: str, **kwargs) -> Warehouse:
+    return Warehouse(spark, scratch_folder(spark, label), **kwargs)
+
+
+def _loaded(spark: SparkSession, data_dir: str, label: str, second: bool = True) -> tuple[Warehouse, RawInputs]:
+    inputs = _inputs(spark, data_dir)
+    wh = _warehouse(spark, label)
+    wh.load_listings(inputs.listings_raw, 1)
+    if second:
+        wh.load_listings(inputs.listings_increment, 2)
+    return wh, inputs
+
+
+def listings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First load stored as the silver listings table, read back."""
+    wh, _ = _loaded(spark, data_dir, "listings-clean", second=False)
+    return wh.listings()
+
+
+def listings_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second load upserted into the stored listings table, read back."""
+    wh, _ = _loaded(spark, data_dir, "listings-upsert")
+    return wh.listings()
+
+
+def listings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid raw rows of both loads, from the quarantine table."""
+    wh, _ = _loaded(spark, data_dir, "quarantine")
+    return wh.table(QUARANTINE)
+
+
+def listings_upsert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second load interrupted after its write and before publication,
+    then rerun twice: the stored table ends as after one load."""
+    inputs = _inputs(spark, data_dir)
+    wh = _warehouse(spark, "upsert-restart")
+    wh.load_listings(inputs.listings_raw, 1)
+    interrupted = _interrupting_store(wh)
+    try:
+        interrupted.load_listings(inputs.listings_increment, 2)
+    except InterruptedBuild:
+        pass
+    wh.load_listings(inputs.listings_increment, 2)
+    wh.load_listings(inputs.listings_increment, 2)
+    return wh.listings()
+
+
+def month_partition_backfill(spark: SparkSession, data_dir: str, month: str = "2024-03") -> DataFrame:
+    """Rebuild one scrape month of the stored table; return that month."""
+    wh, inputs = _loaded(spark, data_dir, "backfill")
+    wh.backfill_month(inputs, month)
+    return wh.listings(months=[month])
+
+
+def _silver_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    wh, inputs = _loaded(spark, data_dir, name.replace("_", "-"))
+    wh.rebuild_silver(inputs, only=[name])
+    return wh.table(f"silver/{name}")
+
+
+def host_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver_table(spark, data_dir, "host_clean")
+
+
+def property_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver_table(spark, data_dir, "property_clean")
+
+
+def lga_code_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.lga_code_clean(_inputs(spark, data_dir).lga_code)
+
+
+def lga_suburb_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = _inputs(spark, data_dir)
+    return silver.sort_suburbs(silver.lga_suburb_clean(_listings(inputs), inputs.lga_suburb, inputs.lga_code))
+
+
+def census_g01_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.census_g01_clean(_inputs(spark, data_dir).census_g01_raw)
+
+
+def census_g02_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.census_g02_clean(_inputs(spark, data_dir).census_g02_raw)
+
+
+def host_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First snapshot run over the first load, stored and read back."""
+    wh, inputs = _loaded(spark, data_dir, "snapshot-1", second=False)
+    wh.rebuild_silver(inputs, only=["host_clean"])
+    wh.snapshot_hosts("snapshot-1")
+    return wh.table(HISTORY)
+
+
+def _two_snapshots(spark: SparkSession, data_dir: str, label: str) -> tuple[Warehouse, RawInputs]:
+    wh, inputs = _loaded(spark, data_dir, label, second=False)
+    wh.rebuild_silver(inputs, only=["host_clean"])
+    wh.snapshot_hosts("snapshot-1")
+    wh.load_listings(inputs.listings_increment, 2)
+    wh.rebuild_silver(inputs, only=["host_clean"])
+    wh.snapshot_hosts("snapshot-2")
+    return wh, inputs
+
+
+def host_snapshot_second_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, _ = _two_snapshots(spark, data_dir, "snapshot-2")
+    return wh.table(HISTORY)
+
+
+def dm_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, _ = _two_snapshots(spark, data_dir, "dm-host")
+    wh.store.replace("gold/dm_host", gold.dm_host(wh.table(HISTORY)))
+    return wh.table("gold/dm_host")
+
+
+def dm_property(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, inputs = _loaded(spark, data_dir, "dm-property")
+    wh.rebuild_silver(inputs, only=["property_clean"])
+    wh.store.replace("gold/dm_property", gold.dm_property(wh.table("silver/property_clean")))
+    return wh.table("gold/dm_property")
+
+
+def dm_lga(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.dm_lga(silver.lga_code_clean(_inputs(spark, data_dir).lga_code))
+
+
+def dm_suburb(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = _inputs(spark, data_dir)
+    return gold.dm_suburb(silver.lga_suburb_clean(_listings(inputs), inputs.lga_suburb, inputs.lga_code))
+
+
+def dm_census_g01(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.dm_census_g01(silver.census_g01_clean(_inputs(spark, data_dir).census_g01_raw))
+
+
+def dm_census_g02(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.dm_census_g02(silver.census_g02_clean(_inputs(spark, data_dir).census_g02_raw))
+
+
+def dm_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = _inputs(spark, data_dir)
+    return gold.dm_census(silver.census_g01_clean(inputs.census_g01_raw),
+                          silver.census_g02_clean(inputs.census_g02_raw))
+
+
+def _full_warehouse(spark: SparkSession, data_dir: str, label: str, **kwargs) -> tuple[Warehouse, RawInputs]:
+    inputs = _inputs(spark, data_dir)
+    wh = _warehouse(spark, label, **kwargs)
+    wh.build(inputs)
+    wh.incremental_build(inputs)
+    return wh, inputs
+
+
+def fact_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, _ = _full_warehouse(spark, data_dir, "fact")
+    return wh.fact()
+
+
+def fact_listings_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact with its year and month layout columns."""
+    wh, _ = _full_warehouse(spark, data_dir, "fact-layout")
+    return wh.table("gold/fact_listings").select(*gold.FACT_COLUMNS, "year", "month")
+
+
+def mart_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read through the published dm_host_neighbourhood view after the
+    second build."""
+    wh, _ = _full_warehouse(spark, data_dir, "views")
+    return spark.table("dm_host_neighbourhood")
+
+
+def warehouse_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    inputs = _inputs(spark, data_dir)
+    wh = _warehouse(spark, "build", as_of=as_of)
+    wh.build(inputs)
+    return wh.row_counts()
+
+
+def warehouse_incremental_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    wh, _ = _full_warehouse(spark, data_dir, "incremental", as_of=as_of)
+    return wh.row_counts()
+
+
+class InterruptedBuild(RuntimeError):
+    """Raised to stop a build part-way, as a crash would."""
+
+
+def _interrupting_store(wh: Warehouse) -> Warehouse:
+    """A handle on ``wh``'s folder whose next publication of the listings
+    table fails after the data was written, leaving an unpublished folder
+    behind as a crash would."""
+    other = Warehouse(wh.spark, wh.store.root, as_of=wh.as_of)
+    publish = other.store._publish
+
+    def fail(name, *args, **kwargs):
+        if name == LISTINGS:
+            raise InterruptedBuild("stopped before publishing")
+        return publish(name, *args, **kwargs)
+    other.store._publish = fail
+    return other
+
+
+def build_resume_after_failure(spark: SparkSession, data_dir: str,
+                               stop_before: tuple[str, ...] = ("silver", "host_snapshot", "gold", "views"),
+                               as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Run both builds, stopping once before each stage named in
+    ``stop_before`` of either build and once inside the second load's table
+    write, restarting after every stop.  The result equals an uninterrupted
+    build's row counts."""
+    inputs = _inputs(spark, data_dir)
+    pending = {(b, s) for b in ("build-1", "build-2") for s in stop_before}
+    current = {"build": ""}
+
+    def hook(stage: str) -> None:
+        if (current["build"], stage) in pending:
+            pending.discard((current["build"], stage))
+            raise InterruptedBuild(f"stopped before {stage}")
+
+    wh = Warehouse(spark, scratch_folder(spark, "resume"), as_of=as_of, before_stage=hook)
+    crashed_write = False
+    for _ in range(len(pending) + 3):
+        try:
+            current["build"] = "build-1"
+            wh.build(inputs, "build-1")
+            current["build"] = "build-2"
+            if not crashed_write:
+                crashed_write = True
+                try:
+                    _interrupting_store(wh).load_listings(inputs.listings_increment, 2)
+                except InterruptedBuild:
+                    pass
+            wh.incremental_build(inputs, "build-2")
+            break
+        except InterruptedBuild:
+            continue
+    return wh.row_counts()

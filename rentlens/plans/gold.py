@@ -112,3 +112,25 @@ def fact_listings(listings: DataFrame, lga_suburb: DataFrame, lga_code: DataFram
     fact = (geo.join(props, geo["listing_id"] == props["_p_listing"], "left")
             .join(hosts, geo["host_id"] == hosts["_h_host"], "left"))
     return fact.select(*FACT_COLUMNS)
+
+
+def fact_from_dimensions(listings: DataFrame, dm_suburb_df: DataFrame, dm_lga_df: DataFrame,
+                         dm_property_df: DataFrame, dm_host_df: DataFrame) -> DataFrame:
+    """The fact built from stored dimensions, exactly as the join chain reads:
+    suburb by normalised name, area through the suburb's code, property by
+    listing id and host by host id.  The suburb-area lookup is bounded by
+    distinct neighbourhood names and broadcast after a size check."""
+    areas = dm_lga_df.select(F.col("lga_code").alias("_area_code"), "lga_key")
+    geo = (dm_suburb_df.select(normalize_name("suburb_name").alias("_suburb"), "suburb_key",
+                               F.col("lga_code").alias("_s_code"))
+           .join(areas, F.col("_s_code") == F.col("_area_code"), "left")
+           .select("_suburb", "suburb_key", "lga_key", F.col("_area_code").alias("lga_code")))
+    obs = listings.select("listing_id", "scraped_date", "price", "number_of_reviews",
+                          "availability_30", "host_id", "listing_neighbourhood")
+    geo = broadcast_if_small(geo)
+    fact = obs.join(geo, normalize_name("listing_neighbourhood") == geo["_suburb"], "left")
+    props = dm_property_df.select(F.col("listing_id").alias("_p_listing"), "property_key")
+    hosts = dm_host_df.select(F.col("host_id").alias("_h_host"), "host_key")
+    fact = (fact.join(props, fact["listing_id"] == props["_p_listing"], "left")
+            .join(hosts, fact["host_id"] == hosts["_h_host"], "left"))
+    return fact.select(*FACT_COLUMNS)
