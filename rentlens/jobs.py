@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens import DEFAULT_AS_OF
-from rentlens.plans import gold, marts, silver
+from rentlens.plans import analytics, gold, histories, marts, quality, silver
 from rentlens.plans.warehouse import HISTORY, LISTINGS, QUARANTINE, Warehouse
-from rentlens.session import scratch_folder
+from rentlens.session import checkpoint_root, scratch_folder
 from rentlens.sources.raw import RawInputs, read_inputs
 
 
@@ -305,3 +305,194 @@ def build_resume_after_failure(spark: SparkSession, data_dir: str,
         except InterruptedBuild:
             continue
     return wh.row_counts()
+
+
+# ---------------------------------------------------------------- analytics over L
+
+def _with_listings(spark: SparkSession, data_dir: str) -> tuple[RawInputs, DataFrame]:
+    inputs = _inputs(spark, data_dir)
+    return inputs, _listings(inputs)
+
+
+def monthly_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_market_overview(_with_listings(spark, data_dir)[1])
+
+
+def host_portfolio_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.host_portfolio_monthly(_with_listings(spark, data_dir)[1])
+
+
+def top_hosts_by_revenue(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    return analytics.top_hosts_by_revenue(analytics.host_portfolio_monthly(_with_listings(spark, data_dir)[1]), top)
+
+
+def multi_listing_host_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return analytics.multi_listing_host_share(L, inputs.lga_suburb, inputs.lga_code)
+
+
+def listing_churn_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.listing_churn_monthly(_with_listings(spark, data_dir)[1])
+
+
+def active_rate_rolling_3m(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return analytics.active_rate_rolling_3m(L, inputs.lga_suburb, inputs.lga_code)
+
+
+def review_activity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.review_activity_monthly(_with_listings(spark, data_dir)[1])
+
+
+def price_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.price_band_distribution(_with_listings(spark, data_dir)[1])
+
+
+def availability_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.availability_distribution(_with_listings(spark, data_dir)[1])
+
+
+def host_tenure_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.host_tenure_cohorts(_with_listings(spark, data_dir)[1])
+
+
+def lga_yoy_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return analytics.lga_yoy_revenue(L, inputs.lga_suburb, inputs.lga_code)
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return analytics.approx_price_quantiles(L, inputs.lga_suburb, inputs.lga_code)
+
+
+def approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return analytics.approx_distinct_hosts(L, inputs.lga_suburb, inputs.lga_code)
+
+
+def heavy_hitter_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = _inputs(spark, data_dir)
+    return quality.heavy_hitter_neighbourhoods(inputs.listings_raw, inputs.listings_increment)
+
+
+def stratified_listing_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    return quality.stratified_listing_sample(_with_listings(spark, data_dir)[1], seed=seed)
+
+
+def host_home_area_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.host_home_area_revenue(_with_listings(spark, data_dir)[1])
+
+
+def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.chained_price_index(_with_listings(spark, data_dir)[1])
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.price_outliers(_with_listings(spark, data_dir)[1])
+
+
+def listings_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return analytics.listings_per_capita(L, inputs.lga_suburb, inputs.lga_code,
+                                         silver.census_g01_clean(inputs.census_g01_raw))
+
+
+def rent_vs_short_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return analytics.rent_vs_short_stay(L, inputs.lga_suburb, inputs.lga_code,
+                                        silver.census_g02_clean(inputs.census_g02_raw))
+
+
+def listing_neighbourhood_monthly_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return marts.listing_neighbourhood_monthly_dedup(L, inputs.lga_suburb, inputs.lga_code)
+
+
+def property_type_monthly_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.property_type_monthly_dedup(_with_listings(spark, data_dir)[1])
+
+
+def host_neighbourhood_monthly_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return marts.host_neighbourhood_monthly_dedup(L, inputs.lga_suburb, inputs.lga_code)
+
+
+def listing_neighbourhood_calendar_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return marts.listing_neighbourhood_calendar_change(L, inputs.lga_suburb, inputs.lga_code)
+
+
+# ---------------------------------------------------------------- histories
+
+def listing_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.listing_latest_state(_with_listings(spark, data_dir)[1])
+
+
+def host_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.host_attribute_history(_with_listings(spark, data_dir)[1])
+
+
+def property_variant_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.property_variant_spans(_with_listings(spark, data_dir)[1])
+
+
+def listing_host_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.listing_host_transfers(_with_listings(spark, data_dir)[1])
+
+
+def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.price_change_events(_with_listings(spark, data_dir)[1])
+
+
+def host_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return histories.host_transfer_groups(_with_listings(spark, data_dir)[1])
+
+
+def host_snapshot_monthly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return histories.host_snapshot_monthly_replay(spark, _with_listings(spark, data_dir)[1])
+
+
+def fact_host_on_date(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    s = _star(spark, data_dir)
+    return histories.fact_host_on_date(s.fact, s.dm_host, as_of)
+
+
+def host_versions_as_of(spark: SparkSession, data_dir: str, day: str = "2024-01-15",
+                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return histories.host_versions_as_of(_star(spark, data_dir).dm_host, day, as_of)
+
+
+# ---------------------------------------------------------------- quality and reconciliation
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = _inputs(spark, data_dir)
+    return quality.raw_column_profile(inputs.listings_raw, 1).unionByName(
+        quality.raw_column_profile(inputs.listings_increment, 2))
+
+
+def duplicate_scrape_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = _inputs(spark, data_dir)
+    return quality.duplicate_scrape_keys(inputs.listings_raw, 1).unionByName(
+        quality.duplicate_scrape_keys(inputs.listings_increment, 2))
+
+
+def neighbourhood_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return quality.neighbourhood_reconciliation(L, inputs.lga_suburb, inputs.lga_code)
+
+
+def unmatched_lga_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = _inputs(spark, data_dir)
+    return quality.unmatched_lga_names(inputs.lga_suburb, inputs.lga_code)
+
+
+def census_code_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = _inputs(spark, data_dir)
+    return quality.census_code_reconciliation(inputs.lga_code, inputs.census_g01_raw, inputs.census_g02_raw)
+
+
+def census_age_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.census_age_shares(silver.census_g01_clean(_inputs(spark, data_dir).census_g01_raw))
