@@ -15,6 +15,7 @@ from rentlens.plans import analytics, gold, histories, marts, quality, silver
 from rentlens.plans.warehouse import HISTORY, LISTINGS, QUARANTINE, Warehouse
 from rentlens.session import checkpoint_root, scratch_folder
 from rentlens.sources.raw import RawInputs, read_inputs
+from rentlens.streaming import listings as streams
 
 
 class Star:
@@ -496,3 +497,40 @@ def census_code_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_age_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.census_age_shares(silver.census_g01_clean(_inputs(spark, data_dir).census_g01_raw))
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_source(data_dir: str, *names: str) -> str:
+    """A file-stream path over the named tables' files (a glob, since file
+    streams list folders or patterns rather than single files)."""
+    return f"{data_dir.rstrip('/')}/listings_{{{','.join(names)}}}.parquet"
+
+
+def stream_listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second load consumed as a stream and upserted per micro-batch."""
+    wh, _ = _loaded(spark, data_dir, "stream-upsert", second=False)
+    streams.stream_upsert(wh, stream_source(data_dir, "increment"))
+    return wh.listings()
+
+
+def stream_lga_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both raw loads read as one appended stream (one file per micro-batch)."""
+    inputs = _inputs(spark, data_dir)
+    wh = _warehouse(spark, "stream-counts")
+    source = stream_source(data_dir, "raw", "increment")
+    return streams.stream_lga_monthly_counts(wh, source, inputs.lga_suburb, inputs.lga_code, files_per_batch=1)
+
+
+def stream_price_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = _inputs(spark, data_dir)
+    wh = _warehouse(spark, "stream-alerts")
+    return streams.stream_price_change_alerts(wh, stream_source(data_dir, "increment"), inputs.listings_raw)
+
+
+def stream_host_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First load and snapshot, then one snapshot run per streamed micro-batch."""
+    wh, inputs = _loaded(spark, data_dir, "stream-hosts", second=False)
+    wh.rebuild_silver(inputs, only=["host_clean"])
+    wh.snapshot_hosts("snapshot-1")
+    return streams.stream_host_snapshot(wh, stream_source(data_dir, "increment"))
