@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens import DEFAULT_AS_OF
-from rentlens.plans import analytics, gold, histories, marts, quality, silver
+from rentlens.plans import analytics, gold, histories, marts, models, quality, silver
 from rentlens.plans.warehouse import HISTORY, LISTINGS, QUARANTINE, Warehouse
 from rentlens.session import checkpoint_root, scratch_folder
 from rentlens.sources.raw import RawInputs, read_inputs
@@ -534,3 +534,23 @@ def stream_host_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.rebuild_silver(inputs, only=["host_clean"])
     wh.snapshot_hosts("snapshot-1")
     return streams.stream_host_snapshot(wh, stream_source(data_dir, "increment"))
+
+
+# ---------------------------------------------------------------- models
+
+def nightly_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return models.nightly_price_model(L, inputs.lga_suburb, inputs.lga_code)
+
+
+def booked_out_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.booked_out_classifier(_with_listings(spark, data_dir)[1])
+
+
+def listing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.listing_segments(_with_listings(spark, data_dir)[1])
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return models.revenue_forecast(L, inputs.lga_suburb, inputs.lga_code)
