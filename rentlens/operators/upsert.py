@@ -22,7 +22,7 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     matched, so stored ones stay and batch ones are added.  The anti join
     shuffles both sides on the key; neither side is collected.
     """
-    kept = stored.join(batch_keys(batch, keys), on=keys, how="left_anti")
+    kept = stored.join(batch_keys(batch, keys), on=keys, how="left_anti").select(*stored.columns)
     return kept.unionByName(batch.select(*stored.columns))
 
 
