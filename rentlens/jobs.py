@@ -34,6 +34,9 @@ class Star:
         self.dm_property = gold.dm_property(silver.property_clean(listings))
         self.fact = gold.fact_listings(listings, inputs.lga_suburb, inputs.lga_code,
                                        self.dm_property, self.dm_host)
+        # The marts only need the fact folded by multiplicity.
+        self.fact_weighted = gold.fact_weighted(listings, inputs.lga_suburb, inputs.lga_code,
+                                                self.dm_property, self.dm_host)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> RawInputs:
@@ -53,19 +56,19 @@ def _star(spark: SparkSession, data_dir: str) -> Star:
 
 def dm_listing_neighbourhood(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     s = _star(spark, data_dir)
-    return marts.sorted_by(marts.dm_listing_neighbourhood(s.fact, s.dm_host, s.dm_property, as_of),
+    return marts.sorted_by(marts.dm_listing_neighbourhood(s.fact_weighted, s.dm_host, s.dm_property, as_of),
                            ["listing_neighbourhood_lga", "year", "month"])
 
 
 def dm_property_type(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     s = _star(spark, data_dir)
-    return marts.sorted_by(marts.dm_property_type(s.fact, s.dm_host, s.dm_property, as_of),
+    return marts.sorted_by(marts.dm_property_type(s.fact_weighted, s.dm_host, s.dm_property, as_of),
                            [*marts.PROPERTY_GROUP, "year", "month"])
 
 
 def dm_host_neighbourhood(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     s = _star(spark, data_dir)
-    return marts.sorted_by(marts.dm_host_neighbourhood(s.fact, s.dm_host, as_of),
+    return marts.sorted_by(marts.dm_host_neighbourhood(s.fact_weighted, s.dm_host, as_of),
                            ["host_neighbourhood_lga", "year", "month"])
 
 

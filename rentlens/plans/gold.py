@@ -134,3 +134,24 @@ def fact_from_dimensions(listings: DataFrame, dm_suburb_df: DataFrame, dm_lga_df
     fact = (fact.join(props, fact["listing_id"] == props["_p_listing"], "left")
             .join(hosts, fact["host_id"] == hosts["_h_host"], "left"))
     return fact.select(*FACT_COLUMNS)
+
+
+def fact_weighted(listings: DataFrame, lga_suburb: DataFrame, lga_code: DataFrame,
+                  dm_property_df: DataFrame, dm_host_df: DataFrame) -> DataFrame:
+    """The fact folded to one row per observation and geography match, with
+    ``fact_weight`` = (property variants of the listing) x (versions of the
+    host): the number of identical fact rows it stands for.
+
+    Variant and version counts are aggregated per listing and per host
+    first, so the fan-out is never materialised."""
+    geo = with_geography(listings.select("listing_id", "scraped_date", "price", "availability_30", "host_id",
+                                         "listing_neighbourhood"), lga_suburb, lga_code)
+    variants = dm_property_df.groupBy(F.col("listing_id").alias("_p_listing")).agg(F.count(F.lit(1)).alias("_pn"))
+    versions = dm_host_df.groupBy(F.col("host_id").alias("_h_host")).agg(F.count(F.lit(1)).alias("_hn"))
+    joined = (geo.join(variants, geo["listing_id"] == variants["_p_listing"], "left")
+              .join(versions, geo["host_id"] == versions["_h_host"], "left"))
+    return joined.select(
+        "lga_key", "scraped_date", "price", "availability_30",
+        F.when(F.col("_hn").isNotNull(), surrogate_key("host_id")).alias("host_key"),
+        F.when(F.col("_pn").isNotNull(), surrogate_key("listing_id")).alias("property_key"),
+        (F.coalesce(F.col("_pn"), F.lit(1)) * F.coalesce(F.col("_hn"), F.lit(1))).cast("bigint").alias("fact_weight"))

@@ -122,11 +122,32 @@ def valid_version_counts(fact: DataFrame, dm_host_df: DataFrame, as_of: str = DE
                                             F.bool_or(F.col("superhost")).alias("superhost"))
 
 
+FACT_WEIGHT = "fact_weight"
+MART_FACT_COLUMNS = ["lga_key", "scraped_date", "price", "availability_30", "host_key", "property_key"]
+
+
+def weighted_fact(fact: DataFrame) -> DataFrame:
+    """The fact's columns the marts read, with identical rows folded into one
+    row carrying their count in ``fact_weight``.
+
+    Fan-out rows of one observation are identical here (all host versions
+    share host_key, all property variants share property_key), so this
+    shrinks the fact to about one row per observation and area.  Partial
+    aggregation folds most duplicates before the shuffle.  A fact that already
+    carries ``fact_weight`` is returned as it is."""
+    if FACT_WEIGHT in fact.columns:
+        return fact
+    return fact.groupBy(*MART_FACT_COLUMNS).agg(F.count(F.lit(1)).alias(FACT_WEIGHT))
+
+
 def _with_version_weight(fact: DataFrame, dm_host_df: DataFrame, as_of: str) -> DataFrame:
-    """Fact rows with ``_vw``: the number of rows the validity join yields (at least 1)."""
+    """Weighted fact rows with ``_vw``: how many mart rows each stands for
+    before the property join (fact weight x versions valid that day, at
+    least one)."""
+    fact = weighted_fact(fact)
     hv = valid_version_counts(fact, dm_host_df, as_of)
     joined = fact.join(hv, (fact["host_key"] == hv["_hk"]) & (fact["scraped_date"] == hv["_d"]), "left")
-    return joined.withColumn("_vw", F.coalesce(F.col("_versions"), F.lit(1)).cast("bigint"))
+    return joined.withColumn("_vw", (F.coalesce(F.col("_versions"), F.lit(1)) * F.col(FACT_WEIGHT)).cast("bigint"))
 
 
 def dm_listing_neighbourhood(fact: DataFrame, dm_host_df: DataFrame, dm_property_df: DataFrame,

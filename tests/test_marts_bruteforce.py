@@ -75,3 +75,14 @@ def test_host_mart_equals_materialised(star):
         F.col("host_key").alias("host"), "availability_30", "price", F.lit(1).alias("w"))
     _compare(marts.dm_host_neighbourhood(star.fact, star.dm_host, AS_OF), marts.host_revenue(base),
              ["host_neighbourhood_lga", "year", "month"])
+
+
+def test_weighted_fact_equals_folded_fact(star):
+    folded = marts.weighted_fact(star.fact)
+    direct = star.fact_weighted.select(*folded.columns)
+    assert sorted(map(tuple, folded.collect()), key=repr) == sorted(
+        map(tuple, direct.groupBy(*marts.MART_FACT_COLUMNS).agg(F.sum("fact_weight").alias("fact_weight"))
+            .select(*folded.columns).collect()), key=repr)
+    got = marts.dm_listing_neighbourhood(star.fact_weighted, star.dm_host, star.dm_property, AS_OF)
+    expected = marts.dm_listing_neighbourhood(star.fact, star.dm_host, star.dm_property, AS_OF)
+    _compare(got, expected, ["listing_neighbourhood_lga", "year", "month"])
