@@ -1,5 +1,30 @@
-"""Independent DuckDB SQL for queries whose result SQL can state, over the raw
-tables registered as views under their own names.  Tests compare each job
-with its SQL."""
+"""Independent DuckDB SQL for queries whose result plain SQL can state.
 
-ORACLE_SQL: dict[str, str] = {}
+Each ``rentlens/plans/sql/<query>.sql`` file holds one query over the raw
+tables (registered as views under their own names); the shared CTEs of
+``listings_after_loads.sql`` (validation, typing and the upsert of the second
+load) are prepended.  Tests compare each job with its SQL."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "plans" / "sql"
+SHARED = "listings_after_loads"
+
+
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+
+
+def oracle_sql() -> dict[str, str]:
+    shared = _strip_comments((SQL_DIR / f"{SHARED}.sql").read_text())
+    out = {}
+    for path in sorted(SQL_DIR.glob("*.sql")):
+        if path.stem == SHARED:
+            continue
+        out[path.stem] = f"WITH {shared}\n{_strip_comments(path.read_text())}"
+    return out
+
+
+ORACLE_SQL: dict[str, str] = oracle_sql()
