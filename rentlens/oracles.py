@@ -3,14 +3,14 @@
 Each ``rentlens/plans/sql/<query>.sql`` file holds one query over the raw
 tables (registered as views under their own names); the shared CTEs of
 ``listings_after_loads.sql`` (validation, typing and the upsert of the second
-load) are prepended.  Tests compare each job with its SQL."""
+load) and ``star_schema.sql`` (host history, dimensions, fact) are prepended.  Tests compare each job with its SQL."""
 
 from __future__ import annotations
 
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
-SHARED = "listings_after_loads"
+SHARED = ("listings_after_loads", "star_schema")
 
 
 def _strip_comments(text: str) -> str:
@@ -18,10 +18,10 @@ def _strip_comments(text: str) -> str:
 
 
 def oracle_sql() -> dict[str, str]:
-    shared = _strip_comments((SQL_DIR / f"{SHARED}.sql").read_text())
+    shared = ",\n".join(_strip_comments((SQL_DIR / f"{name}.sql").read_text()).strip() for name in SHARED)
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
-        if path.stem == SHARED:
+        if path.stem in SHARED:
             continue
         out[path.stem] = f"WITH {shared}\n{_strip_comments(path.read_text())}"
     return out
