@@ -1,0 +1,139 @@
+"""The three marts as Spark SQL views over the published gold tables.
+
+The view text names the gold tables through the session views
+``gold_fact_listings``, ``gold_dm_host`` and ``gold_dm_property``; each gold
+rebuild re-points those three at the new table versions, and because SQL
+views are resolved when read, the marts show the new data without being
+redefined.  The SQL is the same weighted formulation as ``marts``: fan-out
+rows are folded with their multiplicity instead of being materialised.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+GOLD_VIEWS = {"fact": "gold_fact_listings", "host": "gold_dm_host", "property": "gold_dm_property"}
+
+_MEASURES = """
+      sum(w) AS n,
+      sum(CASE WHEN availability_30 > 0 THEN w ELSE 0 END) AS a,
+      min(CASE WHEN availability_30 > 0 THEN price END) AS min_price,
+      max(CASE WHEN availability_30 > 0 THEN price END) AS max_price,
+      percentile(CASE WHEN availability_30 > 0 THEN CAST(price AS DOUBLE) END, 0.5, w) AS median_price,
+      sum(CASE WHEN availability_30 > 0 THEN price * w END) AS price_sum,
+      sum(CASE WHEN availability_30 > 0 AND price IS NOT NULL THEN w END) AS price_n,
+      count(DISTINCT host) AS distinct_hosts,
+      count(DISTINCT CASE WHEN availability_30 > 0 AND superhost THEN host END) AS super,
+      sum(CASE WHEN availability_30 > 0 THEN rating_total END) AS rating_sum,
+      sum(CASE WHEN availability_30 > 0 THEN rating_n END) AS rating_cnt,
+      CAST(sum(CASE WHEN availability_30 > 0 THEN (30 - availability_30) * w END) AS BIGINT) AS total_stays,
+      CAST(sum(CASE WHEN availability_30 > 0
+                    THEN CAST((30 - availability_30) * price AS DECIMAL(38,2)) * w END) AS DECIMAL(38,2))
+        AS total_estimated_revenue"""
+
+
+def _ratio(num: str, den: str, scale: str = "1.0D") -> str:
+    return (f"CASE WHEN CAST({den} AS DOUBLE) <> 0.0D "
+            f"THEN CAST({num} AS DOUBLE) * {scale} / CAST({den} AS DOUBLE) END")
+
+
+def _weighted_fact(as_of: str) -> str:
+    return f"""
+  wf AS (
+    SELECT lga_key, scraped_date, price, availability_30, host_key, property_key, count(1) AS fact_weight
+    FROM {GOLD_VIEWS['fact']}
+    GROUP BY lga_key, scraped_date, price, availability_30, host_key, property_key),
+  hv AS (
+    SELECT p.host_key AS hk, p.scraped_date AS d, count(1) AS versions, bool_or(h.host_is_superhost) AS superhost
+    FROM (SELECT DISTINCT host_key, scraped_date FROM wf
+          WHERE host_key IS NOT NULL AND scraped_date IS NOT NULL) p
+    JOIN {GOLD_VIEWS['host']} h ON p.host_key = h.host_key AND p.scraped_date >= h.valid_from
+         AND p.scraped_date <= coalesce(h.valid_to, DATE '{as_of}')
+    GROUP BY p.host_key, p.scraped_date),
+  base AS (
+    SELECT wf.*, hv.superhost, CAST(coalesce(hv.versions, 1) * wf.fact_weight AS BIGINT) AS vw
+    FROM wf LEFT JOIN hv ON wf.host_key = hv.hk AND wf.scraped_date = hv.d)"""
+
+
+def _market_view(keys: list[str], group_exprs: list[str], props_sql: str, as_of: str) -> str:
+    key_list = ", ".join(keys)
+    group_sel = ", ".join(f"{e} AS {k}" for k, e in zip(keys, group_exprs))
+    order = ", ".join(f"{k} ASC NULLS LAST" for k in [*keys, "year", "month"])
+    return f"""
+WITH {_weighted_fact(as_of)},
+  props AS ({props_sql}),
+  weighted AS (
+    SELECT {group_sel}, CAST(year(scraped_date) AS INT) AS year, CAST(month(scraped_date) AS INT) AS month,
+           price, availability_30, host_key AS host, superhost,
+           vw * coalesce(variants, 1) AS w, rsum * vw AS rating_total, coalesce(rn, 0) * vw AS rating_n
+    FROM base LEFT JOIN props ON base.property_key = props.pk),
+  agg AS (SELECT {key_list}, year, month, {_MEASURES}
+          FROM weighted GROUP BY {key_list}, year, month),
+  changes AS (
+    SELECT *, lag(a) OVER w AS prev_a, lag(n - a) OVER w AS prev_i FROM agg
+    WINDOW w AS (PARTITION BY {key_list} ORDER BY year ASC NULLS LAST, month ASC NULLS LAST))
+SELECT {key_list}, year, month,
+       {_ratio('a', 'n', '100.0D')} AS active_listings_rate,
+       CAST(min_price AS DECIMAL(18,2)) AS min_price, CAST(max_price AS DECIMAL(18,2)) AS max_price,
+       median_price, {_ratio('price_sum', 'price_n')} AS avg_price,
+       CAST(distinct_hosts AS BIGINT) AS distinct_hosts,
+       {_ratio('super', 'distinct_hosts', '100.0D')} AS superhost_rate,
+       {_ratio('rating_sum', 'rating_cnt')} AS avg_review_score, total_stays,
+       {_ratio('a - prev_a', 'prev_a', '100.0D')} AS pct_change_active,
+       {_ratio('(n - a) - prev_i', 'prev_i', '100.0D')} AS pct_change_inactive,
+       total_estimated_revenue, {_ratio('total_estimated_revenue', 'a')} AS avg_estimated_revenue_per_listing
+FROM changes
+ORDER BY {order}"""
+
+
+def listing_neighbourhood_sql(as_of: str) -> str:
+    props = (f"SELECT property_key AS pk, count(1) AS variants, sum(review_scores_rating) AS rsum, "
+             f"count(review_scores_rating) AS rn FROM {GOLD_VIEWS['property']} GROUP BY property_key")
+    return _market_view(["listing_neighbourhood_lga"], ["coalesce(base.lga_key, 'Unknown')"], props, as_of)
+
+
+def property_type_sql(as_of: str) -> str:
+    props = (f"SELECT property_key AS pk, coalesce(property_type, 'Unknown') AS p_type, "
+             f"coalesce(room_type, 'Unknown') AS p_room, coalesce(accommodates, 0) AS p_acc, count(1) AS variants, "
+             f"sum(review_scores_rating) AS rsum, count(review_scores_rating) AS rn FROM {GOLD_VIEWS['property']} "
+             f"GROUP BY property_key, coalesce(property_type, 'Unknown'), coalesce(room_type, 'Unknown'), "
+             f"coalesce(accommodates, 0)")
+    exprs = ["coalesce(p_type, 'Unknown')", "coalesce(p_room, 'Unknown')", "coalesce(p_acc, 0)"]
+    return _market_view(["property_type", "room_type", "accommodates"], exprs, props, as_of)
+
+
+def host_neighbourhood_sql(as_of: str) -> str:
+    return f"""
+WITH {_weighted_fact(as_of)},
+  agg AS (
+    SELECT coalesce(lga_key, 'Unknown') AS host_neighbourhood_lga,
+           CAST(year(scraped_date) AS INT) AS year, CAST(month(scraped_date) AS INT) AS month,
+           CAST(count(DISTINCT host_key) AS BIGINT) AS distinct_hosts,
+           CAST(sum(CAST((30 - availability_30) * price AS DECIMAL(38,2)) * vw) AS DECIMAL(38,2))
+             AS total_estimated_revenue
+    FROM base GROUP BY 1, 2, 3)
+SELECT host_neighbourhood_lga, year, month, distinct_hosts, total_estimated_revenue,
+       {_ratio('total_estimated_revenue', 'distinct_hosts')} AS estimated_revenue_per_host
+FROM agg
+ORDER BY host_neighbourhood_lga ASC NULLS LAST, year ASC NULLS LAST, month ASC NULLS LAST"""
+
+
+MART_SQL = {
+    "dm_listing_neighbourhood": listing_neighbourhood_sql,
+    "dm_property_type": property_type_sql,
+    "dm_host_neighbourhood": host_neighbourhood_sql,
+}
+
+
+def publish_gold(spark: SparkSession, fact, dm_host, dm_property) -> None:
+    """Point the gold session views at new table versions (one step each)."""
+    fact.createOrReplaceTempView(GOLD_VIEWS["fact"])
+    dm_host.createOrReplaceTempView(GOLD_VIEWS["host"])
+    dm_property.createOrReplaceTempView(GOLD_VIEWS["property"])
+
+
+def create_mart_views(spark: SparkSession, as_of: str, prefix: str = "") -> None:
+    """Define the marts as SQL views; CREATE OR REPLACE swaps a definition
+    in one step, so readers never find a view missing."""
+    for name, make in MART_SQL.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {prefix}{name} AS {make(as_of)}")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rentlens import DEFAULT_AS_OF, schemas
 from rentlens.operators import scd2
 from rentlens.operators.upsert import upsert, upsert_from_other_loads
-from rentlens.plans import gold, marts, silver
+from rentlens.plans import gold, marts, silver, views
 from rentlens.sources.raw import RawInputs
 from rentlens.sources.store import TableStore
 
@@ -174,11 +174,14 @@ class Warehouse:
         raise KeyError(name)
 
     def publish_views(self, prefix: str = "") -> None:
-        """(Re)publish the marts as temporary views over the current gold
-        versions.  ``createOrReplaceTempView`` swaps each definition in one
-        step; the views hold no rows."""
-        for name in MART_VIEWS:
-            self.mart(name).createOrReplaceTempView(f"{prefix}{name}")
+        """Point the gold session views at the current table versions and
+        make sure the mart views exist.  The mart views are SQL over the gold
+        views, resolved on every read, so after a rebuild they show the new
+        data without being redefined; they hold no rows."""
+        views.publish_gold(self.spark, self.fact(), self.table("gold/dm_host"), self.table("gold/dm_property"))
+        existing = {t.name for t in self.spark.catalog.listTables() if t.isTemporary}
+        if not all(f"{prefix}{name}" in existing for name in MART_VIEWS):
+            views.create_mart_views(self.spark, self.as_of, prefix)
 
     # ------------------------------------------------------------ builds
 

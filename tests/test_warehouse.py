@@ -121,3 +121,20 @@ def test_raw_reader_ignores_case_and_extra_columns(spark, tmp_path):
     assert df.columns == [f.name for f in schemas.LISTINGS_RAW.fields]
     row = df.first()
     assert row.listing_id == 1 and row.room_type == "x" and row.price is None
+
+
+def test_sql_mart_views_follow_rebuilds(spark, inputs, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.build(inputs)
+    first = _multiset(spark.table("dm_host_neighbourhood"))
+    assert first == _multiset(wh.mart("dm_host_neighbourhood"))
+    wh.incremental_build(inputs)
+    for name in ("dm_host_neighbourhood", "dm_listing_neighbourhood", "dm_property_type"):
+        view = spark.table(name)
+        assert view.columns == wh.mart(name).columns
+        got, expected = view.collect(), wh.mart(name).collect()
+        assert len(got) == len(expected)
+        for a, b in zip(sorted(got, key=repr), sorted(expected, key=repr)):
+            for x, y in zip(a, b):
+                assert (x == y) or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(x))), (name, a, b)
+    assert _multiset(spark.table("dm_host_neighbourhood")) != first
