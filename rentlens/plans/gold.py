@@ -65,7 +65,7 @@ def suburb_areas(lga_suburb: DataFrame, lga_code: DataFrame) -> DataFrame:
     A listing's neighbourhood either names an official suburb, matching these
     rows, or matches only a dimension row that carries no area (the suburb
     dimension's rows for names seen only on listings).  So the geography of a
-    fact row needs only this small lookup, built from the reference tables,
+    fact row needs only this small lookup, built from the lookup tables,
     plus the hash of its own normalised name.
     """
     official = silver.official_suburbs(lga_suburb, lga_code).distinct()

@@ -231,7 +231,7 @@ def with_areas(listings: DataFrame, lga_suburb: DataFrame, lga_code: DataFrame,
 
     ``key`` picks the area label (``lga_key`` or ``lga_code``).  Rows without
     an area get 'Unknown' when ``unknown`` is set and are dropped otherwise.
-    The lookup comes from the small reference tables and is broadcast after a
+    The lookup comes from the small lookup tables and is broadcast after a
     size check, so the listings side is never shuffled for it.
     """
     lookup = gold.area_codes(lga_suburb, lga_code).select("_suburb", F.col(key).alias("_area")).distinct()

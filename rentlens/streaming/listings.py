@@ -93,7 +93,7 @@ STREAM_ROWS = "streams/price_rows"
 ALERTS = "streams/price_alerts"
 
 
-def reference_rows(clean: DataFrame) -> DataFrame:
+def priced_rows(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("listing_id").isNotNull() & F.col("scraped_date").isNotNull()
                        & F.col("price").isNotNull()).select("listing_id", "scraped_date", "price")
 
@@ -136,18 +136,18 @@ def stream_price_change_alerts(wh: Warehouse, source: str, first_load: DataFrame
     arrival order or batch boundaries."""
     store = wh.store
     if not store.exists(DAILY_PRICES):
-        seed = daily_prices(reference_rows(silver.listings_clean(first_load)))
+        seed = daily_prices(priced_rows(silver.listings_clean(first_load)))
         parts = [str(b) for b in range(ALERT_BUCKETS)]
         store.replace_parts(DAILY_PRICES, seed, bucket_of(), parts, applied=["seed"])
-        store.create_empty(STREAM_ROWS, reference_rows(silver.listings_clean(first_load)).schema)
-        store.create_empty(ALERTS, price_alerts(reference_rows(silver.listings_clean(first_load)),
+        store.create_empty(STREAM_ROWS, priced_rows(silver.listings_clean(first_load)).schema)
+        store.create_empty(ALERTS, price_alerts(priced_rows(silver.listings_clean(first_load)),
                                                 seed).schema)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         tag = f"epoch-{epoch}"
         if tag in store.applied(ALERTS):
             return
-        new = reference_rows(silver.listings_clean(batch)).persist()
+        new = priced_rows(silver.listings_clean(batch)).persist()
         try:
             touched = sorted(r[0] for r in new.select(bucket_of().alias("_b")).distinct().collect())
             if not touched:

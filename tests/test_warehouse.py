@@ -106,9 +106,9 @@ def test_stream_alerts_equal_batch_definition(spark, inputs, tmp_path):
     inputs.listings_increment.repartition(2).write.parquet(pieces)
     wh = Warehouse(spark, str(tmp_path / "wh"))
     got = streams.stream_price_change_alerts(wh, pieces, inputs.listings_raw, files_per_batch=1)
-    ref = streams.reference_rows(silver.listings_clean(inputs.listings_raw)).unionByName(
-        streams.reference_rows(silver.listings_clean(inputs.listings_increment)))
-    expected = streams.price_alerts(streams.reference_rows(silver.listings_clean(inputs.listings_increment)),
+    ref = streams.priced_rows(silver.listings_clean(inputs.listings_raw)).unionByName(
+        streams.priced_rows(silver.listings_clean(inputs.listings_increment)))
+    expected = streams.price_alerts(streams.priced_rows(silver.listings_clean(inputs.listings_increment)),
                                     streams.daily_prices(ref))
     assert _multiset(got) == _multiset(expected)
 
