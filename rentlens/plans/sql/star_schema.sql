@@ -87,4 +87,8 @@ mart_base AS (
   LEFT JOIN dim_host h ON f.host_key = h.host_key
        AND f.scraped_date >= h.valid_from AND f.scraped_date <= coalesce(h.valid_to, DATE '2024-12-31')
   LEFT JOIN dim_property p ON f.property_key = p.property_key
+),
+area_codes AS (
+  SELECT DISTINCT lower(trim(s.suburb_name, ' ')) AS name, a.lga_key, a.lga_code
+  FROM dim_suburb s JOIN dim_lga a ON s.lga_code = a.lga_code
 )
