@@ -1,31 +1,55 @@
-"""Connected components of a bipartite graph by minimum-label propagation."""
+"""Connected components of an undirected graph given as an edge table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from rentlens.session import scratch_folder
 
 
-def bipartite_components(edges: DataFrame, node: str, via: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label each ``node`` with the least ``node`` id of its component, where
-    two nodes are connected when they share a ``via`` value.
+def _stored(df: DataFrame) -> DataFrame:
+    path = scratch_folder(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    Each round moves labels node -> via -> node with two grouped minimums; a
-    round that changes no label ends the loop.  Label tables are checkpointed
-    every round so lineage stays one round deep.  Returns (node, group_id).
+
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every node of ``edges``; a component is named by its
+    smallest node.  Edges with a null end are ignored.
+
+    Every round contracts the graph: each node points to its smallest neighbour,
+    chains of pointers are followed by doubling their length, and the edges are
+    redrawn between the roots they lead to.  At least half of the nodes of each
+    unfinished component vanish per round, so that long chains take few rounds.
+    Each round is stored in the shared scratch folder.
     """
-    e = edges.select(F.col(node).alias("_n"), F.col(via).alias("_v")).distinct().checkpoint()
-    labels = e.select("_n").distinct().withColumn("_label", F.col("_n")).checkpoint()
-    for _ in range(max_rounds):
-        via_label = e.join(labels, "_n").groupBy("_v").agg(F.min("_label").alias("_vl"))
-        new = (e.join(via_label, "_v").groupBy("_n").agg(F.min("_vl").alias("_new"))
-               .join(labels, "_n")
-               .select("_n", F.least("_new", "_label").alias("_label"), (F.col("_new") < F.col("_label")).alias("_moved"))
-               .checkpoint())
-        moved = new.where(F.col("_moved")).limit(1).count()
-        labels = new.select("_n", "_label")
-        if moved == 0:
-            return labels.select(F.col("_n").alias(node), F.col("_label").alias("group_id"))
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    left = _stored(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna())
+    nodes = _stored(left.select(F.col("a").alias("node")).union(left.select("b")).distinct()
+                    .withColumn("component", F.col("node")))
+    left = left.where("a != b")
+    while not left.isEmpty():
+        both = left.union(left.select("b", "a"))
+        roots = _stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
+                        .select("node", F.least("node", "near").alias("root")))
+        while True:
+            above = roots.select(F.col("node").alias("root"), F.col("root").alias("next"))
+            jumped = _stored(roots.join(above, "root").select("node", "root", "next"))
+            roots = jumped.select("node", F.col("next").alias("root"))
+            if jumped.where("root != next").isEmpty():
+                break
+        ends = [roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")) for end in "ab"]
+        nodes = _stored(nodes.join(roots, nodes["component"] == roots["node"], "left")
+                        .select(nodes["node"], F.coalesce("root", "component").alias("component")))
+        left = _stored(left.join(ends[0], "a").join(ends[1], "b").where("root_a != root_b")
+                       .select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")).distinct())
+    return nodes
+
+
+def bipartite_components(edges: DataFrame, node: str, via: str) -> DataFrame:
+    """(``node``, group_id) where nodes that share a ``via`` value are connected;
+    a group is named by its smallest node."""
+    pairs = edges.select(node, via).dropna().distinct()
+    firsts = pairs.groupBy(via).agg(F.min(node).alias("first"))
+    found = connected_components(pairs.join(firsts, via), node, "first")
+    return found.select(F.col("node").alias(node), F.col("component").alias("group_id"))
