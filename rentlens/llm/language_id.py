@@ -181,6 +181,20 @@ def train(labelled: DataFrame, label: str = "lang", text: str = "text", key: str
     return LanguageModel(languages, trees, np.unique(counts["gram"].to_numpy().astype(np.uint32)))
 
 
+def predict(model: LanguageModel, text: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score and bits per byte of each text; ``letters`` tells which have any."""
+    names = np.asarray([*model.languages, UNKNOWN], dtype=object)
+    bits, size = model.code_lengths(text)
+    least = bits.min(axis=1)
+    sure = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1)
+    best = np.where(letters, bits.argmin(axis=1), len(names) - 1)
+    return names[best], np.where(letters, sure, 0.0), np.where(letters, least / np.maximum(size, 1), 8.0)
+
+
+def _has_letter(text: str) -> Column:
+    return F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key``, ``lang_pred``, ``score`` and ``bits_per_byte`` for every row.
 
@@ -192,22 +206,28 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", key: str
     key_type = docs.schema[key].dataType.simpleString()
 
     def score(batches):
-        names = np.asarray([*model.languages, UNKNOWN], dtype=object)
         for batch in text_slices(batches, text, 2 << 20):
-            bits, size = model.code_lengths(batch.column(1))
-            letters = pc.fill_null(batch.column(2), False).to_numpy(zero_copy_only=False)
-            best = np.where(letters, bits.argmin(axis=1), len(names) - 1)
-            least = bits.min(axis=1)
-            sure = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1)
+            found = predict(model, batch.column(1), batch.column(2).to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names[best], pa.string()), pa.array(np.where(letters, sure, 0.0)),
-                 pa.array(np.where(letters, least / np.maximum(size, 1), 8.0))],
+                [batch.column(0), pa.array(found[0], pa.string()), pa.array(found[1]), pa.array(found[2])],
                 [key, "lang_pred", "score", "bits_per_byte"])
 
-    return docs.select(key, text, F.col(text).rlike(r"\p{L}").alias("letters")).mapInArrow(
+    return docs.select(key, text, _has_letter(text).alias("letters")).mapInArrow(
         score, f"`{key}` {key_type}, lang_pred string, score double, bits_per_byte double")
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", least_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose language is found with ``least_score`` or more,
+    with all their columns."""
+    def keep(batches):
+        for batch in text_slices(batches, text, 2 << 20):
+            place = batch.schema.get_field_index(text)
+            _, sure, _ = predict(model, batch.column(place), batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False))
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(sure >= least_score))
+
+    return docs.select("*", _has_letter(text).alias("_letters")).mapInArrow(keep, docs.schema)
+
+
 def held_out(key: Column) -> Column:
     """The third of all documents that language models are tested on."""
     return F.crc32(key.cast("string").cast("binary")) % 3 == 1

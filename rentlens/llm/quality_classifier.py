@@ -172,6 +172,20 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
     return TwoViewModel(first, second, Logistic.fit(both, y[test]))
 
 
+def probabilities(model: TwoViewModel | None, batch: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Which texts hold more than white space; and the probability of good quality
+    by content, by metadata and by both, of (id, text, source, lang) rows."""
+    bins, starts, whole = content_bins(batch.column(1))
+    filled = sums(KINDS[text_bytes(batch.column(1))[0]] != 3, starts) > 0
+    if model is None:
+        return filled, [np.where(filled, np.nan, 0.0)] * 3
+    total = np.maximum(sums(whole, starts), 1)
+    content = np.clip(sums(np.where(whole, model.content.weights[bins], 0), starts) / total + model.content.bias, -30, 30)
+    metadata = model.metadata.logit(metadata_features(batch))
+    both = model.combined.logit(np.stack([content, metadata], axis=1))
+    return filled, [np.where(filled, 1 / (1 + np.exp(-x)), 0.0) for x in (content, metadata, both)]
+
+
 def classify(docs: DataFrame, model: TwoViewModel | None, key: str = "doc_id", least: float = 0.5) -> DataFrame:
     """``key``, ``content_score``, ``metadata_score``, ``score`` and ``kept`` of every row.
 
@@ -180,24 +194,28 @@ def classify(docs: DataFrame, model: TwoViewModel | None, key: str = "doc_id", l
     with null scores.
     """
     key_type = docs.schema[key].dataType.simpleString()
-    names = [key, "content_score", "metadata_score", "score", "kept"]
 
     def score(batches):
         for batch in text_slices(batches, "text", 2 << 20):
-            bins, starts, whole = content_bins(batch.column(1))
-            filled = sums(KINDS[text_bytes(batch.column(1))[0]] != 3, starts) > 0
-            if model is None:
-                columns = [np.where(filled, np.nan, 0.0)] * 3
-                kept = filled
-            else:
-                total = np.maximum(sums(whole, starts), 1)
-                first = np.clip(sums(np.where(whole, model.content.weights[bins], 0), starts) / total + model.content.bias, -30, 30)
-                second = model.metadata.logit(metadata_features(batch))
-                last = model.combined.logit(np.stack([first, second], axis=1))
-                columns = [np.where(filled, 1 / (1 + np.exp(-x)), 0.0) for x in (first, second, last)]
-                kept = filled & (columns[2] >= least)
+            filled, scores = probabilities(model, batch)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, pa.float64(), from_pandas=True) for c in columns), pa.array(kept)], names)
+                [batch.column(0), *(pa.array(c, pa.float64(), from_pandas=True) for c in scores), pa.array(filled & ~(scores[2] < least))],
+                [key, "content_score", "metadata_score", "score", "kept"])
 
     return _inputs(docs, key).mapInArrow(
         score, f"`{key}` {key_type}, content_score double, metadata_score double, score double, kept boolean")
+
+
+def keep_good(docs: DataFrame, model: TwoViewModel | None, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that ``classify`` keeps, with all their columns."""
+    fields = ["text", *[c for c in COLUMNS[1:] if c in docs.columns]]
+
+    def keep(batches):
+        for batch in text_slices(batches, "text", 2 << 20):
+            have = {c: batch.column(batch.schema.get_field_index(c)) for c in fields}
+            view = pa.RecordBatch.from_arrays(
+                [batch.column(0), *(have.get(c, pa.nulls(batch.num_rows, pa.string())) for c in COLUMNS)], ["id", *COLUMNS])
+            filled, scores = probabilities(model, view)
+            yield batch.filter(pa.array(filled & ~(scores[2] < least)))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame
 from rentlens.session import scratch_folder
 
 
+_GAP = np.zeros(256, bool)
+_GAP[[9, 10, 11, 12, 13, 32]] = True
+_LOWER = np.arange(256, dtype=np.uint64)
+_LOWER[65:91] += 32
+_PRIME, _INVERSE = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
@@ -55,3 +62,36 @@ def sums(values: np.ndarray, starts: np.ndarray, dtype=np.float64) -> np.ndarray
     if len(full):
         total[full] = np.add.reduceat(values, starts[:-1][full], dtype=dtype)
     return total
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit hashes."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    out = np.full(n, base)
+    out[0] = 1
+    return np.cumprod(out)
+
+
+def word_hashes(text: pa.Array) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes of all words, lower-cased in A-Z; where each text's words begin; and
+    the bytes with each word's first and last position in them.
+
+    Words are runs without white space of ASCII.  Each hash is the difference of
+    two running sums over the bytes, so no word is handled by itself.
+    """
+    raw, starts = text_bytes(text)
+    if not len(raw):
+        none = np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64), (raw, none, none)
+    gap = _GAP[raw]
+    edge = np.zeros(len(raw) + 1, bool)
+    edge[starts] = True
+    first = np.flatnonzero(~gap & (edge[:-1] | np.concatenate([[True], gap[:-1]])))
+    last = np.flatnonzero(~gap & (edge[1:] | np.concatenate([gap[1:], [True]])))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((_LOWER[raw] + np.uint64(1)) * _powers(_PRIME, len(raw)))])
+    words = mix((total[last + 1] - total[first]) * _powers(_INVERSE, len(raw))[first])
+    return words, np.searchsorted(first, starts), (raw, first, last)

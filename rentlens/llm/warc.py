@@ -29,7 +29,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
@@ -265,10 +265,15 @@ def read_warc(spark: SparkSession, path: str, columns: list[str] | None = None,
     return spark.read.format("warc").schema(schema).option("verify", str(verify).lower()).load(path)
 
 
-def record_name(page_id) -> F.Column:
+def record_name(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
 
 
+def page_of(name: str) -> Column:
+    """The page id in a column of record names, null for other names."""
+    return F.nullif(F.regexp_extract(name, "^<urn:page:(-?[0-9]+)>$", 1), F.lit("")).cast("long")
+
+
 def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: dt.datetime | None = None) -> None:
     """Archive ``page_id``, ``url`` and ``html`` of every row under ``path``.
 
