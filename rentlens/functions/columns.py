@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from rentlens.schemas import PRICE_TYPE, REVENUE_TYPE
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def col(c: str | Column) -> Column:

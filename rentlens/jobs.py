@@ -9,11 +9,13 @@ session's checkpoint root and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentlens import DEFAULT_AS_OF
+from rentlens.operators import scd2
 from rentlens.plans import analytics, gold, histories, marts, models, quality, silver
-from rentlens.plans.warehouse import HISTORY, LISTINGS, QUARANTINE, Warehouse
-from rentlens.session import checkpoint_root, scratch_folder
+from rentlens.plans.warehouse import HISTORY, LISTINGS, MART_VIEWS, QUARANTINE, Warehouse
+from rentlens.session import checkpoint_root, scratch_folder, stored
 from rentlens.sources.raw import RawInputs, read_inputs
 from rentlens.streaming import listings as streams
 
@@ -22,13 +24,12 @@ class Star:
     """The star schema over the stored listings table L, computed lazily."""
 
     def __init__(self, inputs: RawInputs, listings: DataFrame, history: DataFrame | None = None):
-        from rentlens.operators import scd2
         self.inputs = inputs
         self.listings = listings
         if history is None:
             first = silver.listings_clean(inputs.listings_raw)
-            history = scd2.snapshot_next(scd2.snapshot_first(silver.host_clean(first)),
-                                         silver.host_clean(listings))
+            history = stored(scd2.snapshot_next(scd2.snapshot_first(silver.host_clean(first)),
+                                                silver.host_clean(listings)), "history")
         self.history = history
         self.dm_host = gold.dm_host(history)
         self.dm_property = gold.dm_property(silver.property_clean(listings))
@@ -49,27 +50,36 @@ def _listings(inputs: RawInputs) -> DataFrame:
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
     inputs = _inputs(spark, data_dir)
-    return Star(inputs, _listings(inputs))
+    return Star(inputs, stored(_listings(inputs), "listings"))
+
+
+def _published(report: DataFrame, name: str) -> DataFrame:
+    """Make a report readable by name in the session and return it."""
+    report.createOrReplaceTempView(name)
+    return report
 
 
 # ---------------------------------------------------------------- marts
 
 def dm_listing_neighbourhood(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     s = _star(spark, data_dir)
-    return marts.sorted_by(marts.dm_listing_neighbourhood(s.fact_weighted, s.dm_host, s.dm_property, as_of),
+    report = marts.sorted_by(marts.dm_listing_neighbourhood(s.fact_weighted, s.dm_host, s.dm_property, as_of),
                            ["listing_neighbourhood_lga", "year", "month"])
+    return _published(report, "dm_listing_neighbourhood")
 
 
 def dm_property_type(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     s = _star(spark, data_dir)
-    return marts.sorted_by(marts.dm_property_type(s.fact_weighted, s.dm_host, s.dm_property, as_of),
+    report = marts.sorted_by(marts.dm_property_type(s.fact_weighted, s.dm_host, s.dm_property, as_of),
                            [*marts.PROPERTY_GROUP, "year", "month"])
+    return _published(report, "dm_property_type")
 
 
 def dm_host_neighbourhood(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     s = _star(spark, data_dir)
-    return marts.sorted_by(marts.dm_host_neighbourhood(s.fact_weighted, s.dm_host, as_of),
+    report = marts.sorted_by(marts.dm_host_neighbourhood(s.fact_weighted, s.dm_host, as_of),
                            ["host_neighbourhood_lga", "year", "month"])
+    return _published(report, "dm_host_neighbourhood")
 
 
 # ---------------------------------------------------------------- stored warehouse
@@ -226,21 +236,42 @@ def _full_warehouse(spark: SparkSession, data_dir: str, label: str, **kwargs) ->
     return wh, inputs
 
 
+def _gold_after_loads(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
+    """Both loads and snapshots, then the gold tables once, with the reports published."""
+    wh, inputs = _two_snapshots(spark, data_dir, label)
+    wh.rebuild_silver(inputs)
+    wh.rebuild_gold()
+    wh.publish_views()
+    return wh
+
+
+def warehouse_reopen(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Open a stored warehouse in another session, which publishes its reports
+    there, and sum up each report by month."""
+    built = _gold_after_loads(spark, data_dir, "reopen")
+    reader = spark.newSession()
+    Warehouse(reader, built.store.root, as_of=as_of).publish_views()
+    reports = [reader.table(name).groupBy(F.lit(name).alias("report"), "year", "month").agg(
+        F.count("*").alias("report_rows"), F.sum("total_estimated_revenue").cast("decimal(38,2)").alias("total_estimated_revenue"))
+        for name in MART_VIEWS]
+    return reports[0].union(reports[1]).union(reports[2])
+
+
 def fact_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh, _ = _full_warehouse(spark, data_dir, "fact")
+    wh = _gold_after_loads(spark, data_dir, "fact")
     return wh.fact()
 
 
 def fact_listings_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact with its year and month layout columns."""
-    wh, _ = _full_warehouse(spark, data_dir, "fact-layout")
+    wh = _gold_after_loads(spark, data_dir, "fact-layout")
     return wh.table("gold/fact_listings").select(*gold.FACT_COLUMNS, "year", "month")
 
 
 def mart_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read through the published dm_host_neighbourhood view after the
     second build."""
-    wh, _ = _full_warehouse(spark, data_dir, "views")
+    _gold_after_loads(spark, data_dir, "views")
     return spark.table("dm_host_neighbourhood")
 
 
@@ -392,8 +423,12 @@ def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.chained_price_index(_with_listings(spark, data_dir)[1])
 
 
+def host_churn_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.host_churn_monthly(_with_listings(spark, data_dir)[1])
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.price_outliers(_with_listings(spark, data_dir)[1])
+    return analytics.price_outliers(stored(_with_listings(spark, data_dir)[1], "listings"))
 
 
 def listings_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,7 +501,10 @@ def fact_host_on_date(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
 
 def host_versions_as_of(spark: SparkSession, data_dir: str, day: str = "2024-01-15",
                         as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return histories.host_versions_as_of(_star(spark, data_dir).dm_host, day, as_of)
+    inputs, listings = _with_listings(spark, data_dir)
+    history = scd2.snapshot_next(scd2.snapshot_first(silver.host_clean(silver.listings_clean(inputs.listings_raw))),
+                                 silver.host_clean(listings))
+    return histories.host_versions_as_of(gold.dm_host(history), day, as_of)
 
 
 # ---------------------------------------------------------------- quality and reconciliation

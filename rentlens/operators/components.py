@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.session import scratch_folder
+from rentlens.session import stored
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    path = scratch_folder(df.sparkSession, "components")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _kept(df: DataFrame) -> DataFrame:
+    return stored(df, "components")
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -24,24 +22,24 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     unfinished component vanish per round, so that long chains take few rounds.
     Each round is stored in the shared scratch folder.
     """
-    left = _stored(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna())
-    nodes = _stored(left.select(F.col("a").alias("node")).union(left.select("b")).distinct()
+    left = _kept(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna())
+    nodes = _kept(left.select(F.col("a").alias("node")).union(left.select("b")).distinct()
                     .withColumn("component", F.col("node")))
     left = left.where("a != b")
     while not left.isEmpty():
         both = left.union(left.select("b", "a"))
-        roots = _stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
+        roots = _kept(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
                         .select("node", F.least("node", "near").alias("root")))
         while True:
             above = roots.select(F.col("node").alias("root"), F.col("root").alias("next"))
-            jumped = _stored(roots.join(above, "root").select("node", "root", "next"))
+            jumped = _kept(roots.join(above, "root").select("node", "root", "next"))
             roots = jumped.select("node", F.col("next").alias("root"))
             if jumped.where("root != next").isEmpty():
                 break
         ends = [roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")) for end in "ab"]
-        nodes = _stored(nodes.join(roots, nodes["component"] == roots["node"], "left")
+        nodes = _kept(nodes.join(roots, nodes["component"] == roots["node"], "left")
                         .select(nodes["node"], F.coalesce("root", "component").alias("component")))
-        left = _stored(left.join(ends[0], "a").join(ends[1], "b").where("root_a != root_b")
+        left = _kept(left.join(ends[0], "a").join(ends[1], "b").where("root_a != root_b")
                        .select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")).distinct())
     return nodes
 

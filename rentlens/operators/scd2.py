@@ -49,7 +49,7 @@ def snapshot_next(history: DataFrame, source: DataFrame, key: str = "host_id",
       version with the source row's columns.
     * Source rows whose key has no open version open a version.
     * NULL timestamps never qualify; closed versions never change.
-    Rerunning with the same source changes nothing.
+    Rerunning with the same source changes nothing unless the source holds several later dates of one host.
     """
     src_cols = source.columns
     hist = history.select(*HISTORY_COLUMNS)

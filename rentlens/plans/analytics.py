@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from rentlens.functions.columns import (
     estimated_revenue, exact_median, is_active, month_index, normalize_name, safe_ratio, year_month,
 )
-from rentlens.operators.joins import broadcast_if_small
 from rentlens.plans import marts
 from rentlens.schemas import PRICE_TYPE, REVENUE_TYPE
 
@@ -145,20 +144,43 @@ def chained_price_index(listings: DataFrame) -> DataFrame:
                       (F.lit(100.0) * F.exp(chain)).alias("index"))
 
 
+def host_churn_monthly(listings: DataFrame) -> DataFrame:
+    """Hosts entering, staying, returning and leaving per calendar month, from the
+    first to the last month with a host, gaps included.
+
+    A host seen in a month adds one to the month, and one to the next month's
+    leavers unless the host is seen there again."""
+    seen = (listings.where(F.col("host_id").isNotNull() & F.col("scraped_date").isNotNull())
+            .select("host_id", F.trunc("scraped_date", "month").alias("m")).distinct())
+    by_host = Window.partitionBy("host_id").orderBy("m")
+    steps = seen.select("m", F.lag("m").over(by_host).alias("before"), F.lead("m").over(by_host).alias("after"))
+    follows = F.col("before") == F.add_months("m", -1)
+    here = steps.groupBy("m").agg(
+        F.count("*").alias("hosts"), F.count_if(F.col("before").isNull()).alias("entering"),
+        F.count_if(follows).alias("staying"), F.count_if(F.col("before").isNotNull() & ~follows).alias("returning"))
+    gone = (steps.where(F.col("after").isNull() | (F.col("after") > F.add_months("m", 1)))
+            .groupBy(F.add_months("m", 1).alias("m")).agg(F.count("*").alias("leaving")))
+    months = (here.agg(F.min("m").alias("first"), F.max("m").alias("last")).where("first is not null")
+              .select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("m")))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("hosts", "entering", "staying", "returning", "leaving")]
+    return (months.join(here, "m", "left").join(gone, "m", "left")
+            .select(F.year("m").alias("year"), F.month("m").alias("month"), *counts))
+
+
 def price_outliers(listings: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Rows far from their room type and month's median price, by MAD.
 
     Two grouped exact medians; the per-group statistics are small (room types
-    x months) and are broadcast back after a size check.
+    x months).
     """
     rows = dated(listings).where(F.col("price").isNotNull())
     keys = ["room_type", "year", "month"]
     med = rows.groupBy(*keys).agg(exact_median(F.col("price")).alias("median_price"))
-    with_med = rows.join(broadcast_if_small(med), keys_null_safe(rows, med, keys), "inner") \
+    with_med = rows.join(med, keys_null_safe(rows, med, keys), "inner") \
         .select(rows["*"], med["median_price"])
     dev = F.abs(F.col("price").cast("double") - F.col("median_price"))
     mad = with_med.groupBy(*keys).agg(F.percentile(dev, F.lit(0.5)).alias("mad"))
-    scored = with_med.join(broadcast_if_small(mad), keys_null_safe(with_med, mad, keys), "inner") \
+    scored = with_med.join(mad, keys_null_safe(with_med, mad, keys), "inner") \
         .select(with_med["*"], mad["mad"])
     score = (F.col("price").cast("double") - F.col("median_price")) / F.col("mad")
     return (scored.where((F.col("mad") > 0) & (F.abs(F.col("price").cast("double") - F.col("median_price"))
@@ -275,7 +297,7 @@ def listings_per_capita(listings: DataFrame, lga_suburb: DataFrame, lga_code: Da
     placed = marts.with_areas(dated(listings), lga_suburb, lga_code, "lga_code", unknown=False)
     counts = placed.groupBy(F.col("_area").alias("lga_code"), "year", "month") \
         .agg(F.count_distinct("listing_id").alias("listings"))
-    pop = broadcast_if_small(_population(g01_clean, "total_population"))
+    pop = _population(g01_clean, "total_population")
     out = counts.join(pop, counts["lga_code"] == pop["_code"], "left")
     return out.select("lga_code", "year", "month", "listings",
                       F.col("total_population").alias("population"),
@@ -288,7 +310,7 @@ def rent_vs_short_stay(listings: DataFrame, lga_suburb: DataFrame, lga_code: Dat
         .where(is_active() & F.col("price").isNotNull())
     med = placed.groupBy(F.col("_area").alias("lga_code"), "year", "month") \
         .agg(exact_median(F.col("price")).alias("median_nightly_price"))
-    rent = broadcast_if_small(_population(g02_clean, "median_rent_weekly"))
+    rent = _population(g02_clean, "median_rent_weekly")
     out = med.join(rent, med["lga_code"] == rent["_code"], "left")
     return out.select("lga_code", "year", "month", "median_nightly_price", "median_rent_weekly",
                       safe_ratio(F.col("median_nightly_price") * 7, F.col("median_rent_weekly")).alias("ratio"))

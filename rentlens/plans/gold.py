@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.columns import normalize_name, surrogate_key
-from rentlens.operators.joins import broadcast_if_small
 from rentlens.plans import silver
 
 PROPERTY_DIM_COLUMNS = ["property_key", *silver.PROPERTY_COLUMNS]
@@ -89,7 +88,7 @@ def with_geography(listings: DataFrame, lga_suburb: DataFrame, lga_code: DataFra
     The lookup is tiny and size-checked, so it is broadcast and the large
     listings side is never shuffled for it.
     """
-    geo = broadcast_if_small(suburb_areas(lga_suburb, lga_code))
+    geo = suburb_areas(lga_suburb, lga_code)
     name = normalize_name("listing_neighbourhood")
     return (listings.join(geo, name == geo["_suburb"], "left")
             .withColumn("suburb_key", surrogate_key(name))
@@ -127,7 +126,6 @@ def fact_from_dimensions(listings: DataFrame, dm_suburb_df: DataFrame, dm_lga_df
            .select("_suburb", "suburb_key", "lga_key", F.col("_area_code").alias("lga_code")))
     obs = listings.select("listing_id", "scraped_date", "price", "number_of_reviews",
                           "availability_30", "host_id", "listing_neighbourhood")
-    geo = broadcast_if_small(geo)
     fact = obs.join(geo, normalize_name("listing_neighbourhood") == geo["_suburb"], "left")
     props = dm_property_df.select(F.col("listing_id").alias("_p_listing"), "property_key")
     hosts = dm_host_df.select(F.col("host_id").alias("_h_host"), "host_key")

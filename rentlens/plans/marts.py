@@ -11,7 +11,7 @@ from rentlens.functions.columns import (
     estimated_revenue, estimated_stays, is_active, normalize_name,
     pct_change, safe_ratio, year_month,
 )
-from rentlens.operators.joins import broadcast_if_small, validity_join
+from rentlens.operators.joins import validity_join
 from rentlens.plans import gold
 from rentlens.schemas import PRICE_TYPE, REVENUE_TYPE
 
@@ -231,11 +231,10 @@ def with_areas(listings: DataFrame, lga_suburb: DataFrame, lga_code: DataFrame,
 
     ``key`` picks the area label (``lga_key`` or ``lga_code``).  Rows without
     an area get 'Unknown' when ``unknown`` is set and are dropped otherwise.
-    The lookup comes from the small lookup tables and is broadcast after a
-    size check, so the listings side is never shuffled for it.
+    The lookup comes from the small lookup tables, which Spark broadcasts by
+    their size, so the listings side is rarely shuffled for it.
     """
     lookup = gold.area_codes(lga_suburb, lga_code).select("_suburb", F.col(key).alias("_area")).distinct()
-    lookup = broadcast_if_small(lookup)
     joined = listings.join(lookup, normalize_name("listing_neighbourhood") == lookup["_suburb"],
                            "left" if unknown else "inner").drop("_suburb")
     if unknown:

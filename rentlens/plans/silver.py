@@ -14,7 +14,6 @@ from rentlens.functions.columns import (
     bad_decimal_text, bad_integer_text, decode_flag, normalize_name, surrogate_key,
     to_decimal, to_int,
 )
-from rentlens.operators.joins import broadcast_if_small
 from rentlens.operators.upsert import upsert
 from rentlens.sources.raw import RawInputs
 
@@ -140,7 +139,7 @@ def lga_suburb_clean(listings: DataFrame, lga_suburb: DataFrame, lga_code: DataF
     """
     official = official_suburbs(lga_suburb, lga_code)
     observed = observed_neighbourhoods(listings)
-    matched = observed.join(broadcast_if_small(official),
+    matched = observed.join(official,
                             observed["listing_neighbourhood"] == official["suburb_name"], "left") \
         .select("listing_neighbourhood", "suburb_name", "lga_name", "lga_code")
     names = observed.where(F.col("listing_neighbourhood").isNotNull()) \
@@ -153,8 +152,10 @@ def lga_suburb_clean(listings: DataFrame, lga_suburb: DataFrame, lga_code: DataF
 
 
 def sort_suburbs(lga_suburb_clean_df: DataFrame) -> DataFrame:
-    """Presentation order: by neighbourhood name, NULLs last."""
-    return lga_suburb_clean_df.orderBy(F.col("listing_neighbourhood").asc_nulls_last())
+    """Presentation order: by neighbourhood name, NULLs last.  A row number breaks
+    ties, so that a common name is sorted by several tasks."""
+    return (lga_suburb_clean_df.withColumn("_row", F.monotonically_increasing_id())
+            .orderBy(F.col("listing_neighbourhood").asc_nulls_last(), "_row").drop("_row"))
 
 
 # ---------------------------------------------------------------- census

@@ -63,7 +63,8 @@ class Warehouse:
 
     def _quarantine(self, raw: DataFrame, load_no: int) -> None:
         part = f"load-{load_no}"
-        self.store.replace_parts(QUARANTINE, silver.quarantine_rows(raw, load_no), F.lit(part), [part])
+        self.store.replace_parts(QUARANTINE, silver.quarantine_rows(raw, load_no), F.lit(part), [part],
+                                 cluster_by=["listing_id", "scraped_date"])
 
     def load_listings(self, raw: DataFrame, load_no: int, load_id: str | None = None) -> bool:
         """Validate a raw load, quarantine its invalid rows and upsert the rest
@@ -101,10 +102,12 @@ class Warehouse:
     def backfill_month(self, inputs: RawInputs, month: str) -> None:
         """Recompute one scrape month ('yyyy-MM') from both raw loads and
         replace only that partition."""
-        def in_month(df: DataFrame) -> DataFrame:
-            return df.where(F.date_format("scraped_date", "yyyy-MM") == F.lit(month))
-        first = in_month(silver.listings_clean(inputs.listings_raw)).withColumn(LOAD_COLUMN, F.lit("load-1"))
-        second = in_month(silver.listings_clean(inputs.listings_increment)).withColumn(LOAD_COLUMN, F.lit("load-2"))
+        start = F.to_date(F.lit(f"{month}-01"))
+
+        def in_month(raw: DataFrame) -> DataFrame:
+            return silver.listings_clean(raw.where(F.col("scraped_date").between(start, F.last_day(start))))
+        first = in_month(inputs.listings_raw).withColumn(LOAD_COLUMN, F.lit("load-1"))
+        second = in_month(inputs.listings_increment).withColumn(LOAD_COLUMN, F.lit("load-2"))
         rows = upsert(first, second, schemas.LISTING_KEY)
         self.store.replace_parts(LISTINGS, rows, month_key(), [month], applied=[f"backfill-{month}"],
                                  cluster_by=["listing_id"])
@@ -174,14 +177,11 @@ class Warehouse:
         raise KeyError(name)
 
     def publish_views(self, prefix: str = "") -> None:
-        """Point the gold session views at the current table versions and
-        make sure the mart views exist.  The mart views are SQL over the gold
-        views, resolved on every read, so after a rebuild they show the new
-        data without being redefined; they hold no rows."""
+        """Publish the reports in this session, with its ``as_of``, over the current
+        gold tables.  A session that opens an existing warehouse calls this to
+        find the reports by name; they hold no rows."""
         views.publish_gold(self.spark, self.fact(), self.table("gold/dm_host"), self.table("gold/dm_property"))
-        existing = {t.name for t in self.spark.catalog.listTables() if t.isTemporary}
-        if not all(f"{prefix}{name}" in existing for name in MART_VIEWS):
-            views.create_mart_views(self.spark, self.as_of, prefix)
+        views.create_mart_views(self.spark, self.as_of, prefix)
 
     # ------------------------------------------------------------ builds
 
@@ -199,7 +199,7 @@ class Warehouse:
         self._stage(build_id, "silver", lambda: self.rebuild_silver(inputs))
         self._stage(build_id, "host_snapshot", lambda: self.snapshot_hosts(f"{build_id}:snapshot"))
         self._stage(build_id, "gold", self.rebuild_gold)
-        self._stage(build_id, "views", self.publish_views)
+        self.publish_views()  # views live in the session, so a resumed build needs them too
 
     def incremental_build(self, inputs: RawInputs, build_id: str = "build-2") -> None:
         """Second build: upsert the increment, snapshot again, rebuild gold."""
@@ -208,7 +208,7 @@ class Warehouse:
         self._stage(build_id, "silver", lambda: self.rebuild_silver(inputs))
         self._stage(build_id, "host_snapshot", lambda: self.snapshot_hosts(f"{build_id}:snapshot"))
         self._stage(build_id, "gold", self.rebuild_gold)
-        self._stage(build_id, "views", self.publish_views)
+        self.publish_views()  # views live in the session, so a resumed build needs them too
 
     def row_counts(self) -> DataFrame:
         """Rows held by every stored dataset, and rows returned by each mart."""

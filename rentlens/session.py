@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI casts (bad numeric text must fail loudly
 # unless validated first), UTC dates, adaptive execution with skew-join
@@ -66,3 +66,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run's tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/rentlens-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new shared scratch folder and read it back: what several
+    later steps read is then computed once, and survives lost executors."""
+    path = scratch_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

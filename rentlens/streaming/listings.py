@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from rentlens import schemas
 from rentlens.functions.columns import is_active, normalize_name
-from rentlens.operators.joins import broadcast_if_small
 from rentlens.plans import gold, silver
 from rentlens.plans.warehouse import QUARANTINE, Warehouse
 
@@ -68,7 +67,7 @@ def stream_lga_monthly_counts(wh: Warehouse, source: str, lga_suburb: DataFrame,
     A stateful streaming aggregation (state in the checkpoint) joined to the
     static, broadcast suburb-to-area lookup; every epoch publishes the complete
     (small: areas x months) result table."""
-    lookup = broadcast_if_small(gold.area_codes(lga_suburb, lga_code).select("_suburb", "lga_code").distinct())
+    lookup = gold.area_codes(lga_suburb, lga_code).select("_suburb", "lga_code").distinct()
     rows = silver.listings_clean(read_listing_stream(wh.spark, source, files_per_batch)) \
         .where(F.col("scraped_date").isNotNull())
     placed = rows.join(lookup, normalize_name("listing_neighbourhood") == lookup["_suburb"], "left") \
@@ -102,7 +101,7 @@ def bucket_of(listing: str = "listing_id", buckets: int = ALERT_BUCKETS) -> F.Co
     return F.pmod(F.xxhash64(F.col(listing)), F.lit(buckets)).cast("string")
 
 
-def price_alerts(rows: DataFrame, daily: DataFrame, threshold: float = 0.5) -> DataFrame:
+def price_alerts(rows: DataFrame, daily: DataFrame, threshold: str = "0.5") -> DataFrame:
     """Rows whose price moved more than ``threshold`` against the listing's
     previous scrape date (its greatest price that day).
 
@@ -115,9 +114,10 @@ def price_alerts(rows: DataFrame, daily: DataFrame, threshold: float = 0.5) -> D
                         F.lag("scraped_date").over(w).alias("previous_date"),
                         F.lag("price").over(w).alias("previous_price"))
     joined = rows.join(prev, ["listing_id", "scraped_date"])
-    moved = F.abs(F.col("price").cast("double") / F.col("previous_price").cast("double") - 1.0)
+    # Decimals, so that a change of exactly the threshold raises no alert.
+    moved = F.abs(F.col("price") - F.col("previous_price")) > F.abs("previous_price") * F.lit(threshold).cast("decimal(4,2)")
     return joined.where(F.col("previous_date").isNotNull() & (F.col("previous_price") != 0)
-                        & (moved > F.lit(threshold))) \
+                        & moved) \
         .select("listing_id", "scraped_date", "price", "previous_date", "previous_price")
 
 
@@ -135,13 +135,15 @@ def stream_price_change_alerts(wh: Warehouse, source: str, first_load: DataFrame
     late rows correct earlier results and the final alerts do not depend on
     arrival order or batch boundaries."""
     store = wh.store
+    priced = priced_rows(silver.listings_clean(first_load))
+    seed = daily_prices(priced)
     if not store.exists(DAILY_PRICES):
-        seed = daily_prices(priced_rows(silver.listings_clean(first_load)))
         parts = [str(b) for b in range(ALERT_BUCKETS)]
-        store.replace_parts(DAILY_PRICES, seed, bucket_of(), parts, applied=["seed"])
-        store.create_empty(STREAM_ROWS, priced_rows(silver.listings_clean(first_load)).schema)
-        store.create_empty(ALERTS, price_alerts(priced_rows(silver.listings_clean(first_load)),
-                                                seed).schema)
+        store.replace_parts(DAILY_PRICES, seed, bucket_of(), parts, applied=["seed"], cluster_by=["listing_id"])
+    if not store.exists(STREAM_ROWS):
+        store.create_empty(STREAM_ROWS, priced.schema)
+    if not store.exists(ALERTS):
+        store.create_empty(ALERTS, price_alerts(priced, seed).schema)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         tag = f"epoch-{epoch}"
@@ -155,12 +157,12 @@ def stream_price_change_alerts(wh: Warehouse, source: str, first_load: DataFrame
                 return
             if tag not in store.applied(DAILY_PRICES):
                 merged = daily_prices(store.read(DAILY_PRICES, parts=touched).unionByName(new))
-                store.replace_parts(DAILY_PRICES, merged, bucket_of(), touched, applied=[tag])
+                store.replace_parts(DAILY_PRICES, merged, bucket_of(), touched, applied=[tag], cluster_by=["listing_id"])
             if tag not in store.applied(STREAM_ROWS):
                 rows = store.read(STREAM_ROWS, parts=touched).unionByName(new)
-                store.replace_parts(STREAM_ROWS, rows, bucket_of(), touched, applied=[tag])
+                store.replace_parts(STREAM_ROWS, rows, bucket_of(), touched, applied=[tag], cluster_by=["listing_id"])
             alerts = price_alerts(store.read(STREAM_ROWS, parts=touched), store.read(DAILY_PRICES, parts=touched))
-            store.replace_parts(ALERTS, alerts, bucket_of(), touched, applied=[tag])
+            store.replace_parts(ALERTS, alerts, bucket_of(), touched, applied=[tag], cluster_by=["listing_id"])
         finally:
             new.unpersist()
     _run(read_listing_stream(wh.spark, source, files_per_batch), handle, f"{store.root}/_streams/price_alerts")
