@@ -57,6 +57,24 @@ def test_near_copies_join_the_group_of_their_original(spark):
     assert near_dups.find_near_copies(table(spark, [])).count() == 0
 
 
+def test_a_copy_of_a_copy_is_found_past_the_hub(spark):
+    rng = random.Random(4)
+    original = [f"w{i}" for i in range(300)]
+    copy, second = list(original), None
+    for at in range(10, 70, 10):
+        copy[at] = f"x{rng.random()}"
+    second = list(copy)
+    for at in range(110, 170, 10):
+        second[at] = f"y{rng.random()}"
+    docs = table(spark, [" ".join(t) for t in (original, copy, second)])
+    sets = near_dups.sketch(docs, near_dups.common_shingles(docs, "text", 1.0), 0.5, "text", "doc_id").withColumnRenamed("id", "row")
+    pairs = spark.createDataFrame([(1, 0), (2, 0)], "row long, hub long")
+    tested = near_dups.verify(pairs, sets, 0.6).cache()
+    links, misses = tested.where("likeness >= 0.8"), tested.where("likeness < 0.8")
+    assert [r.row for r in links.collect()] == [1] and [r.row for r in misses.collect()] == [2]
+    assert [(r.row, r.hub) for r in near_dups.link_past_hubs(misses, links, sets, 0.8).collect()] == [(2, 1)]
+
+
 def test_archive_round_trip(spark, tmp_path):
     html = ["<p>é</p>", None, "", "<p>é</p>", "x" * 200_000, "<p>é</p>"]
     pages = spark.createDataFrame([(i, f"http://h/{i}\r\nX: y" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
