@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rentlens import DEFAULT_AS_OF
 from rentlens.operators import scd2
-from rentlens.plans import analytics, gold, histories, marts, models, quality, silver
+from rentlens.plans import analytics, areas, gold, histories, marts, models, quality, silver
 from rentlens.plans.warehouse import HISTORY, LISTINGS, MART_VIEWS, QUARANTINE, Warehouse
 from rentlens.session import checkpoint_root, scratch_folder, stored
 from rentlens.sources.raw import RawInputs, read_inputs
@@ -287,6 +287,20 @@ def warehouse_incremental_build(spark: SparkSession, data_dir: str, as_of: str =
     return wh.row_counts()
 
 
+def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the keys of the warehouse's tables after both loads."""
+    wh = _gold_after_loads(spark, data_dir, "tests")
+    keyed = [("listings_clean", wh.listings(), ["listing_id", "scraped_date"]),
+             ("host_snapshot", wh.table(HISTORY).where("valid_to is null"), ["host_id"]),
+             *((name, wh.table(f"gold/{name}"), [key]) for name, key in (
+                 ("dm_host", "host_key"), ("dm_property", "property_key"), ("dm_suburb", "suburb_key"),
+                 ("dm_lga", "lga_key"), ("dm_census", "lga_code")))]
+    out = quality.reference_tests(wh.fact(), "fact_listings", ["host_key", "suburb_key", "lga_key", "property_key"])
+    for name, table, key in keyed:
+        out = out.union(quality.key_tests(table, name, key))
+    return out
+
+
 class InterruptedBuild(RuntimeError):
     """Raised to stop a build part-way, as a crash would."""
 
@@ -462,6 +476,41 @@ def listing_neighbourhood_calendar_change(spark: SparkSession, data_dir: str) ->
     return marts.listing_neighbourhood_calendar_change(L, inputs.lga_suburb, inputs.lga_code)
 
 
+# ---------------------------------------------------------------- areas compared
+
+def area_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return areas.area_price_index(L, inputs.lga_suburb, inputs.lga_code)
+
+
+def review_score_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return areas.review_score_trends(L, inputs.lga_suburb, inputs.lga_code)
+
+
+def host_area_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return areas.host_area_concentration(L, inputs.lga_suburb, inputs.lga_code)
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return areas.revenue_restatement(silver.listings_clean(inputs.listings_raw), L, inputs.lga_suburb, inputs.lga_code)
+
+
+def mortgage_cover_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return areas.mortgage_cover_by_area(stored(L, "listings"), inputs.lga_suburb, inputs.lga_code,
+                                        silver.census_g02_clean(inputs.census_g02_raw))
+
+
+def revenue_census_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return areas.revenue_census_correlation(stored(L, "listings"), inputs.lga_suburb, inputs.lga_code,
+                                            silver.census_g01_clean(inputs.census_g01_raw),
+                                            silver.census_g02_clean(inputs.census_g02_raw))
+
+
 # ---------------------------------------------------------------- histories
 
 def listing_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
