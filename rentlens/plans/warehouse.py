@@ -132,15 +132,21 @@ class Warehouse:
                 self.store.replace(f"silver/{name}", make())
 
     def snapshot_hosts(self, run_id: str, source: DataFrame | None = None) -> bool:
-        """One snapshot run of the host history; skipped if ``run_id`` ran."""
-        if run_id in self.store.applied(HISTORY):
+        """One snapshot run of the host history; skipped if ``run_id`` ran.
+
+        Only open versions can change, so they form a partition of their own.  The
+        versions that a run closes become a new one and are never written again."""
+        runs = self.store.applied(HISTORY)
+        if run_id in runs:
             return False
         source = source if source is not None else self.table("silver/host_clean")
         if self.store.exists(HISTORY):
-            history = scd2.snapshot_next(self.table(HISTORY), source)
+            versions = scd2.snapshot_next(self.store.read(HISTORY, parts=["open"]), source)
         else:
-            history = scd2.snapshot_first(source)
-        self.store.replace(HISTORY, history, applied=[run_id])
+            versions = scd2.snapshot_first(source)
+        closed = f"closed-{len(runs)}"
+        self.store.replace_parts(HISTORY, versions, F.when(F.col("valid_to").isNull(), "open").otherwise(closed),
+                                 ["open", closed], applied=[run_id], cluster_by=["host_id"])
         return True
 
     def rebuild_gold(self) -> None:

@@ -17,8 +17,6 @@ from rentlens.functions.columns import is_active, normalize_name
 from rentlens.plans import gold, silver
 from rentlens.plans.warehouse import QUARANTINE, Warehouse
 
-ALERT_BUCKETS = 64
-
 
 def read_listing_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of raw listing rows from Parquet files under ``path`` (a
@@ -97,10 +95,6 @@ def priced_rows(clean: DataFrame) -> DataFrame:
                        & F.col("price").isNotNull()).select("listing_id", "scraped_date", "price")
 
 
-def bucket_of(listing: str = "listing_id", buckets: int = ALERT_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(listing)), F.lit(buckets)).cast("string")
-
-
 def price_alerts(rows: DataFrame, daily: DataFrame, threshold: str = "0.5") -> DataFrame:
     """Rows whose price moved more than ``threshold`` against the listing's
     previous scrape date (its greatest price that day).
@@ -129,44 +123,38 @@ def stream_price_change_alerts(wh: Warehouse, source: str, first_load: DataFrame
                                files_per_batch: int | None = None) -> DataFrame:
     """Alerts over a stream of new scrapes, with per-listing state.
 
-    State lives in two bucketed tables: the greatest price per listing and
-    day (seeded from the first load) and the stream's own rows.  A micro-batch
-    updates the buckets it touches and recomputes their alerts from state, so
-    late rows correct earlier results and the final alerts do not depend on
-    arrival order or batch boundaries."""
+    State only grows: to the first load's greatest price per listing and day, each
+    micro-batch adds its own rows and the alerts of the listings it touches, marked
+    with its epoch.  Those alerts are computed from all rows of the listing, so late
+    rows correct earlier results; the last epoch that touched a listing is right.
+    The final alerts do not depend on arrival order or batch boundaries."""
     store = wh.store
     priced = priced_rows(silver.listings_clean(first_load))
     seed = daily_prices(priced)
+    epoch_zero = F.lit(0).cast("bigint").alias("epoch")
     if not store.exists(DAILY_PRICES):
-        parts = [str(b) for b in range(ALERT_BUCKETS)]
-        store.replace_parts(DAILY_PRICES, seed, bucket_of(), parts, applied=["seed"], cluster_by=["listing_id"])
+        store.replace_parts(DAILY_PRICES, seed, F.lit("seed"), ["seed"], cluster_by=["listing_id"])
     if not store.exists(STREAM_ROWS):
-        store.create_empty(STREAM_ROWS, priced.schema)
+        store.create_empty(STREAM_ROWS, priced.select("*", epoch_zero).schema)
     if not store.exists(ALERTS):
-        store.create_empty(ALERTS, price_alerts(priced, seed).schema)
+        store.create_empty(ALERTS, price_alerts(priced, seed).select("*", epoch_zero).schema)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        tag = f"epoch-{epoch}"
+        tag, mark = f"epoch-{epoch}", F.lit(epoch).cast("bigint").alias("epoch")
+
+        def append(name: str, rows: DataFrame) -> None:
+            store.replace_parts(name, rows.select("*", mark), F.lit(tag), [tag], applied=[tag], cluster_by=["listing_id"])
         if tag in store.applied(ALERTS):
             return
-        new = priced_rows(silver.listings_clean(batch)).persist()
-        try:
-            touched = sorted(r[0] for r in new.select(bucket_of().alias("_b")).distinct().collect())
-            if not touched:
-                store.record(ALERTS, [tag])
-                return
-            if tag not in store.applied(DAILY_PRICES):
-                merged = daily_prices(store.read(DAILY_PRICES, parts=touched).unionByName(new))
-                store.replace_parts(DAILY_PRICES, merged, bucket_of(), touched, applied=[tag], cluster_by=["listing_id"])
-            if tag not in store.applied(STREAM_ROWS):
-                rows = store.read(STREAM_ROWS, parts=touched).unionByName(new)
-                store.replace_parts(STREAM_ROWS, rows, bucket_of(), touched, applied=[tag], cluster_by=["listing_id"])
-            alerts = price_alerts(store.read(STREAM_ROWS, parts=touched), store.read(DAILY_PRICES, parts=touched))
-            store.replace_parts(ALERTS, alerts, bucket_of(), touched, applied=[tag], cluster_by=["listing_id"])
-        finally:
-            new.unpersist()
+        if tag not in store.applied(STREAM_ROWS):
+            append(STREAM_ROWS, priced_rows(silver.listings_clean(batch)))
+        touched = store.read(STREAM_ROWS, parts=[tag]).select("listing_id").distinct()
+        rows = store.read(STREAM_ROWS).drop("epoch").join(touched, "listing_id", "left_semi")
+        earlier = store.read(DAILY_PRICES).join(touched, "listing_id", "left_semi")
+        append(ALERTS, price_alerts(rows, daily_prices(earlier.unionByName(rows))))
     _run(read_listing_stream(wh.spark, source, files_per_batch), handle, f"{store.root}/_streams/price_alerts")
-    return wh.table(ALERTS)
+    last = store.read(STREAM_ROWS).groupBy("listing_id").agg(F.max("epoch").alias("epoch"))
+    return store.read(ALERTS).join(last, ["listing_id", "epoch"], "left_semi").drop("epoch")
 
 
 # ---------------------------------------------------------------- host snapshot per micro-batch
