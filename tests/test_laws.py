@@ -2,13 +2,14 @@
 Python versions or against the bounds they promise, on the smallest folder."""
 
 import math
+import os
 from collections import defaultdict
 
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rentlens import jobs
 from rentlens.plans import analytics, histories, marts, models, quality, silver
 from rentlens.sources.raw import read_inputs
 
@@ -177,7 +178,7 @@ def test_monthly_replay_keeps_unchanged_hosts(spark, L):
     assert set(got) == expected and len(got) == len(expected)
 
 
-def test_models_meet_quality_on_held_out_rows(spark, small_dir, L, inputs):
+def test_price_model_beats_medians_on_held_out_rows(L, inputs):
     pred = models.nightly_price_model(L, inputs.lga_suburb, inputs.lga_code)
     base = models.price_baseline(L)
     truth = L.where(F.col("scraped_date") >= "2024-06-01").where(F.col("price").isNotNull()) \
@@ -188,9 +189,12 @@ def test_models_meet_quality_on_held_out_rows(spark, small_dir, L, inputs):
         return j.select(F.percentile(F.abs(F.col("predicted_price") - F.col("truth")) / F.col("truth"),
                                      F.lit(0.5))).first()[0]
     assert median_error(pred) <= 0.9 * median_error(base)
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    prob = jobs.booked_out_classifier(spark, small_dir)
-    labels = models.booked_out_labels(L).withColumn("label", F.col("label").cast("double"))
+
+
+def test_booked_out_classifier_ranks_held_out_rows(spark, data_root):
+    listings = silver.listings_after_loads(read_inputs(spark, os.path.join(data_root, "sf0.01"))).cache()
+    prob = models.booked_out_classifier(listings)
+    labels = models.booked_out_labels(listings).withColumn("label", F.col("label").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(
         prob.join(labels, ["listing_id", "scraped_date"]))
-    assert 0.0 <= auc <= 1.0
+    assert auc >= 0.65
