@@ -57,22 +57,45 @@ def test_near_copies_join_the_group_of_their_original(spark):
     assert near_dups.find_near_copies(table(spark, [])).count() == 0
 
 
+def edited(words, places, mark):
+    """The words with those at ``places`` replaced by new ones."""
+    return [f"{mark}{i}" if i in places else w for i, w in enumerate(words)]
+
+
+def likeness(spark, docs, pairs):
+    sets = near_dups.sketch(docs, near_dups.common_shingles(docs, "text", 1.0), 0.5, "text", "doc_id").withColumnRenamed("id", "row")
+    found = near_dups.verify(spark.createDataFrame(pairs, "row long, hub long"), sets).collect()
+    return {(r.row, r.hub): r.likeness for r in found}
+
+
+def groups_of(spark, texts, buckets):
+    """The groups with more than one text, where ``buckets`` lists which texts share a bucket."""
+    docs = table(spark, [" ".join(t) for t in texts])
+    sets = near_dups.sketch(docs, near_dups.common_shingles(docs, "text", 1.0), 0.5, "text", "doc_id").withColumnRenamed("id", "row")
+    members = spark.createDataFrame([(i, b) for b, rows in enumerate(buckets) for i in rows], "row long, bucket long")
+    found = {}
+    for r in near_dups.group_near_copies(members, sets, 0.8).collect():
+        found.setdefault(r.component, set()).add(r.node)
+    return sorted(map(sorted, found.values()))
+
+
 def test_a_copy_of_a_copy_is_found_past_the_hub(spark):
-    rng = random.Random(4)
     original = [f"w{i}" for i in range(300)]
-    copy, second = list(original), None
-    for at in range(10, 70, 10):
-        copy[at] = f"x{rng.random()}"
-    second = list(copy)
-    for at in range(110, 170, 10):
-        second[at] = f"y{rng.random()}"
+    copy = edited(original, range(10, 70, 10), "x")
+    second = edited(copy, range(110, 170, 10), "y")
     docs = table(spark, [" ".join(t) for t in (original, copy, second)])
-    sets = near_dups.sketch(docs, near_dups.common_shingles(docs, "text", 1.0), 0.5, "text", "doc_id").withColumnRenamed("id", "row")
-    pairs = spark.createDataFrame([(1, 0), (2, 0)], "row long, hub long")
-    tested = near_dups.verify(pairs, sets, 0.6).cache()
-    links, misses = tested.where("likeness >= 0.8"), tested.where("likeness < 0.8")
-    assert [r.row for r in links.collect()] == [1] and [r.row for r in misses.collect()] == [2]
-    assert [(r.row, r.hub) for r in near_dups.link_past_hubs(misses, links, sets, 0.8).collect()] == [(2, 1)]
+    alike = likeness(spark, docs, [(1, 0), (2, 0), (2, 1)])
+    assert alike[1, 0] >= 0.8 and alike[2, 1] >= 0.8 and 0.6 < alike[2, 0] < 0.8
+    assert {(r.class_id, r.class_size) for r in near_dups.find_near_copies(docs).collect()} == {(0, 3)}
+
+
+def test_a_link_between_two_pairs_joins_them(spark):
+    b = [f"w{i}" for i in range(300)]
+    c = edited(b, range(10, 70, 10), "c")
+    texts = [edited(b, [200], "a"), b, c, edited(c, [250], "d")]
+    # Each text shares most buckets with its closest copy.
+    assert groups_of(spark, texts, [[0, 1], [0, 1], [2, 3], [2, 3], [1, 2]]) == [[0, 1, 2, 3]]
+    assert groups_of(spark, texts, [[0, 1], [0, 1], [2, 3], [2, 3], [0, 1, 2, 3]]) == [[0, 1, 2, 3]]
 
 
 def test_archive_round_trip(spark, tmp_path):
