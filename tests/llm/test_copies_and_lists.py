@@ -98,6 +98,16 @@ def test_a_link_between_two_pairs_joins_them(spark):
     assert groups_of(spark, texts, [[0, 1], [0, 1], [2, 3], [2, 3], [0, 1, 2, 3]]) == [[0, 1, 2, 3]]
 
 
+def test_a_text_meets_every_linked_copy(spark):
+    original = [f"w{i}" for i in range(300)]
+    copies = [edited(original, range(k, k + 250, 42), f"c{k}x") for k in range(40)]
+    last = edited(copies[17], range(20, 290, 45), "z")
+    texts = [original, *copies, last]
+    alike = likeness(spark, table(spark, [" ".join(t) for t in texts]), [(41, i) for i in range(41)])
+    assert [i for i in range(41) if alike[41, i] >= 0.8] == [18]
+    assert groups_of(spark, texts, [range(42)]) == [list(range(42))]
+
+
 def test_archive_round_trip(spark, tmp_path):
     html = ["<p>é</p>", None, "", "<p>é</p>", "x" * 200_000, "<p>é</p>"]
     pages = spark.createDataFrame([(i, f"http://h/{i}\r\nX: y" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
