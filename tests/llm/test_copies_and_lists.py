@@ -108,6 +108,12 @@ def test_a_text_meets_every_linked_copy(spark):
     assert groups_of(spark, texts, [range(42)]) == [list(range(42))]
 
 
+def test_a_large_bucket_is_searched_to_the_end(spark):
+    texts = [[f"t{k}w{i}" for i in range(40)] for k in range(150)]
+    texts += [edited(texts[k], [0], "e") for k in (3, 77, 149)]
+    assert groups_of(spark, texts, [range(153)]) == [[3, 150], [77, 151], [149, 152]]
+
+
 def test_archive_round_trip(spark, tmp_path):
     html = ["<p>é</p>", None, "", "<p>é</p>", "x" * 200_000, "<p>é</p>"]
     pages = spark.createDataFrame([(i, f"http://h/{i}\r\nX: y" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
