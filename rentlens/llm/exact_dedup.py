@@ -1,11 +1,8 @@
-"""Exact deduplication over an extendible-hash index in shared files.
-
-Every document gets a 64-bit hash of its text, lower-cased in A-Z only.  The
-index holds (hash, length, document) entries in buckets named by leading hash
-bits.  Its directory starts with few bits and doubles for as long as an overfull
-bucket can still be split; a bucket of one single hash cannot, so its entries
-form a chain.  Buckets are dealt to owner tasks, which compare the texts
-themselves: equal hashes with different bytes stay different chain links.
+"""Exact deduplication by grouping texts.
+
+Every document gets a 64-bit hash of its text, lower-cased in A-Z only.  Texts are
+grouped by this hash and by the text itself, so equal hashes of different texts stay
+apart.  A stored table of (document, hash, SHA-256) then finds the group of each row.
 
 Only built-in SQL functions are used.  Copies are combined before they are
 shuffled, so that a text with very many copies costs its owner one row from each
