@@ -162,16 +162,20 @@ def train(labelled: DataFrame, label: str = "lang", text: str = "text", key: str
 
     Of every language, whole documents are taken in proportion such that about
     ``sample_chars`` characters are expected; which ones depends on a hash of
-    ``key`` only.  Rows without language or text are left out.
+    ``key`` only.  The document with the smallest hash is always taken, so that no
+    language is left out.  Rows without language or text are not used.
     """
     rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(key, label, text)
-    sizes = rows.groupBy(label).agg(F.sum(F.length(text)).alias("chars")).where("chars > 0").collect()
+    place = F.pmod(F.xxhash64(key), F.lit(1_000_000))
+    sizes = (rows.where(F.length(text) > 0).groupBy(label)
+             .agg(F.sum(F.length(text)).alias("chars"), F.min(place).alias("first")).collect())
     if not sizes:
         raise ValueError("no labelled text to learn languages from")
-    share = F.lit(0.0)
+    below = F.lit(0.0)
     for row in sizes:
-        share = F.when(F.col(label) == row[label], F.lit(min(1.0, sample_chars / row["chars"]))).otherwise(share)
-    sample = rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
+        share = min(1.0, sample_chars / row["chars"])
+        below = F.when(F.col(label) == row[label], F.lit(max(share * 1_000_000, row["first"] + 1.0))).otherwise(below)
+    sample = rows.where(place < below)
     counts = gram_counts(sample, label, text).toPandas()
     languages = sorted(counts["language"].unique())
     trees = []
