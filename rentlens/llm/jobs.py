@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm import bpe, class_ngrams, exact_dedup, language_id, near_dups, packing, quality_classifier, quality_rules, warc
+from rentlens.llm.token_alignment import align_tokens
 from rentlens.session import scratch_folder
 from rentlens.sources.raw import table_path
 
@@ -80,3 +81,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents with nearly the same text and say which one of each group stays."""
     return near_dups.find_near_copies(_read(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Link the tokens that a byte-level and a piece tokenizer give all documents."""
+    return align_tokens(_read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers),
+                        tokenizer_file("piece_bpe_32k.model", tokenizers))
