@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import bpe, class_ngrams, exact_dedup, language_id, near_dups, packing, quality_classifier, quality_rules, warc
+from rentlens.llm import bpe, class_ngrams, exact_dedup, language_id, near_dups, packing, quality_classifier, quality_rules, ranked_search, warc
 from rentlens.llm.token_alignment import align_tokens
 from rentlens.session import scratch_folder
 from rentlens.sources.raw import table_path
@@ -87,3 +87,8 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None =
     """Link the tokens that a byte-level and a piece tokenizer give all documents."""
     return align_tokens(_read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers),
                         tokenizer_file("piece_bpe_32k.model", tokenizers))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(_read(spark, data_dir, "benchmark"), _read(spark, data_dir, "documents"))

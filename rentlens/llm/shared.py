@@ -76,18 +76,19 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out)
 
 
-def word_hashes(text: pa.Array) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def word_hashes(text: pa.Array, gap: np.ndarray = _GAP) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Hashes of all words, lower-cased in A-Z; where each text's words begin; and
     the bytes with each word's first and last position in them.
 
-    Words are runs without white space of ASCII.  Each hash is the difference of
-    two running sums over the bytes, so no word is handled by itself.
+    Words are runs of bytes that ``gap`` does not mark, by default those without white
+    space of ASCII.  Each hash is the difference of two running sums over the bytes, so
+    no word is handled by itself.
     """
     raw, starts = text_bytes(text)
     if not len(raw):
         none = np.zeros(0, np.int64)
         return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64), (raw, none, none)
-    gap = _GAP[raw]
+    gap = gap[raw]
     edge = np.zeros(len(raw) + 1, bool)
     edge[starts] = True
     first = np.flatnonzero(~gap & (edge[:-1] | np.concatenate([[True], gap[:-1]])))

@@ -41,6 +41,12 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def flat(ids: list[list[int]], spans: list[list[tuple[int, int]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of tokens of each word; ids and spans of all tokens on end."""
+    pairs = chain.from_iterable(chain.from_iterable(spans))
+    return np.fromiter(map(len, ids), np.int64), np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(pairs, np.int64).reshape(-1, 2)
+
+
 class ByteLevel:
     """Tokenizer A: words with the space before them; its spans count that space."""
 
@@ -55,9 +61,9 @@ class ByteLevel:
         names = [self.encoder.id_to_token(i) or "" for i in range(size)]
         self.bytes = pa.array([bytes(letters.get(c, 63) for c in name) for name in names], pa.binary())
 
-    def encode(self, words: list[str]) -> tuple[list, list]:
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found = self.encoder.encode_batch(words, add_special_tokens=False)
-        return [e.ids for e in found], [e.offsets for e in found]
+        return flat([e.ids for e in found], [e.offsets for e in found])
 
 
 class Pieces:
@@ -71,10 +77,10 @@ class Pieces:
         self.bytes = pa.array([bytes([int(p[3:-1], 16)]) if self.encoder.is_byte(i) else p.replace("▁", " ").encode()
                                for i, p in enumerate(pieces)], pa.binary())
 
-    def encode(self, words: list[str]) -> tuple[list, list]:
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found = self.encoder.encode([w[1:] for w in words], return_type="offset_mapping", num_threads=1)
-        # The first space shifts all spans by one; the first token also covers it.
-        return [e["ids"] for e in found], [[(a + (i > 0), b + 1) for i, (a, b) in enumerate(e["offsets"])] for e in found]
+        sizes, ids, spans = flat([e["ids"] for e in found], [e["offsets"] for e in found])
+        return sizes, ids, spans + 1
 
 
 def word_cuts(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -96,13 +102,10 @@ def word_cuts(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def token_starts(words: pa.Array, word_starts: np.ndarray, tokenizer: ByteLevel | Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For all tokens of the words: ids, first byte, and where each word's tokens
     begin; and which words the tokens spell exactly."""
-    ids, spans = [], []
-    for at in range(0, len(words), CHUNK):
-        own_ids, own_spans = tokenizer.encode(words[at:at + CHUNK].cast(pa.string()).to_pylist())
-        ids += [np.fromiter(i, np.int64, len(i)) for i in own_ids]
-        spans.append(np.fromiter(chain.from_iterable(chain.from_iterable(own_spans)), np.int64).reshape(-1, 2))
-    starts = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int64)
-    ids, spans = np.concatenate(ids), np.concatenate(spans)
+    texts = words.cast(pa.string())
+    parts = [tokenizer.encode(texts[at:at + CHUNK].to_pylist()) for at in range(0, len(words), CHUNK)]
+    sizes, ids, spans = (np.concatenate(p) for p in zip(*parts, strict=True))
+    starts = np.concatenate([[0], np.cumsum(sizes)])
     word = np.repeat(np.arange(len(words)), np.diff(starts))
     first = np.zeros(len(ids), bool)
     first[starts[:-1][np.diff(starts) > 0]] = True
@@ -143,13 +146,16 @@ class LinkedWords:
         # Between neighbouring cuts of either tokenizer lies one link.
         keep_a, keep_b = (np.repeat(self.exact, np.diff(s)) for s in (a_starts, b_starts))
         a_ids, a_at, b_ids, b_at = a_ids[keep_a], a_at[keep_a], b_ids[keep_b], b_at[keep_b]
-        cuts, shared = np.union1d(a_at, b_at), np.intersect1d(a_at, b_at)
+        marks = np.zeros(at[-1], np.uint8)
+        marks[a_at] += 1
+        marks[b_at] += 1
+        cuts, shared = np.flatnonzero(marks), np.flatnonzero(marks == 2)
         left, right = (np.searchsorted(s, cuts, side="right") - 1 for s in (a_at, b_at))
         self.pairs = (a_ids[left] << 32) | b_ids[right]
         self.link_starts = np.searchsorted(cuts, at)
         self.counts = np.stack([np.diff(np.searchsorted(s, at)) for s in (a_at, b_at, shared, cuts)])
         # Tokens in the order in which the groups name them, each after its separator.
-        new_a, new_b = np.isin(a_at, shared), np.isin(b_at, shared)
+        new_a, new_b = marks[a_at] == 2, marks[b_at] == 2
         group = np.concatenate([np.cumsum(new_a), np.cumsum(new_b)])
         order = np.argsort(group * 2 + np.repeat([0, 1], [len(a_ids), len(b_ids)]), kind="stable")
         size = max(len(a.bytes), len(b.bytes))
