@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm import bpe, class_ngrams, exact_dedup, language_id, near_dups, packing, quality_classifier, quality_rules, ranked_search, warc
+from rentlens.llm.main_text import extract_articles
 from rentlens.llm.token_alignment import align_tokens
 from rentlens.session import scratch_folder
 from rentlens.sources.raw import table_path
@@ -92,3 +93,8 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None =
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranked_search.search(_read(spark, data_dir, "benchmark"), _read(spark, data_dir, "documents"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_articles(_read(spark, data_dir, "pages"))
