@@ -8,18 +8,26 @@ session's checkpoint root and return what they read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens import DEFAULT_AS_OF
 from rentlens.operators import scd2
-from rentlens.plans import analytics, areas, gold, histories, marts, models, quality, silver
+from rentlens.plans import analytics, areas, gold, histories, marts, models, quality, reports, silver
 from rentlens.plans.warehouse import HISTORY, LISTINGS, MART_VIEWS, QUARANTINE, Warehouse
 from rentlens.session import checkpoint_root, scratch_folder, stored
 from rentlens.sources.raw import RawInputs, read_inputs
+from rentlens.sources.store import TableChanged
 from rentlens.streaming import listings as streams
 
 
+# Jobs build warehouses of their own, whose reports must not replace published ones.
+SCRATCH_DATABASE = "rentlens_jobs"
+
+
 class Star:
     """The star schema over the stored listings table L, computed lazily."""
 
@@ -85,7 +93,7 @@ def dm_host_neighbourhood(spark: SparkSession, data_dir: str, as_of: str = DEFAU
 # ---------------------------------------------------------------- stored warehouse
 
 def _warehouse(spark: SparkSession, label: str, **kwargs) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, label), **kwargs)
+    return Warehouse(spark, scratch_folder(spark, label), database=SCRATCH_DATABASE, **kwargs)
 
 
 def _loaded(spark: SparkSession, data_dir: str, label: str, second: bool = True) -> tuple[Warehouse, RawInputs]:
@@ -131,6 +139,42 @@ def listings_upsert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.listings()
 
 
+def concurrent_loads(spark: SparkSession, data_dir: str, split: str = "2024-04-01") -> DataFrame:
+    """Two parts of the second load written at the same time: scrapes before ``split``
+    and all others.  Both writers start from the same stored table and publish
+    together; the one that is refused runs again on the state it then finds."""
+    inputs = _inputs(spark, data_dir)
+    wh = _warehouse(spark, "concurrent-loads")
+    wh.load_listings(inputs.listings_raw, 1)
+    early = F.coalesce(F.col("scraped_date") < F.lit(split).cast("date"), F.lit(False))
+    batches = {"load-2-early": inputs.listings_increment.where(early), "load-2-late": inputs.listings_increment.where(~early)}
+    both_written = Barrier(len(batches), timeout=3600)
+
+    def load(load_id: str) -> str | None:
+        """The load's id if it was refused."""
+        writer = Warehouse(spark, wh.store.root, as_of=wh.as_of, database=wh.database)
+        publish = writer.store._publish
+
+        def publish_together(name, *args, **kwargs):
+            if name == LISTINGS:
+                both_written.wait()
+            return publish(name, *args, **kwargs)
+        writer.store._publish = publish_together
+        try:
+            writer.load_listings(batches[load_id], 2, load_id)
+        except TableChanged:
+            return load_id
+        except BaseException:
+            both_written.abort()  # the other writer need not wait for this one
+            raise
+
+    with ThreadPoolExecutor(len(batches)) as writers:
+        refused = [load_id for load_id in writers.map(load, batches) if load_id]
+    for load_id in refused:
+        wh.load_listings(batches[load_id], 2, load_id)
+    return wh.listings()
+
+
 def month_partition_backfill(spark: SparkSession, data_dir: str, month: str = "2024-03") -> DataFrame:
     """Rebuild one scrape month of the stored table; return that month."""
     wh, inputs = _loaded(spark, data_dir, "backfill")
@@ -246,15 +290,15 @@ def _gold_after_loads(spark: SparkSession, data_dir: str, label: str) -> Warehou
 
 
 def warehouse_reopen(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Open a stored warehouse in another session, which publishes its reports
-    there, and sum up each report by month."""
+    """Read the reports of a stored warehouse in another session, which finds them in
+    the catalog, and sum up each by month."""
     built = _gold_after_loads(spark, data_dir, "reopen")
     reader = spark.newSession()
-    Warehouse(reader, built.store.root, as_of=as_of).publish_views()
-    reports = [reader.table(name).groupBy(F.lit(name).alias("report"), "year", "month").agg(
+    reports.read_as_of(reader, as_of, built.database)
+    found = [reader.table(name).groupBy(F.lit(name).alias("report"), "year", "month").agg(
         F.count("*").alias("report_rows"), F.sum("total_estimated_revenue").cast("decimal(38,2)").alias("total_estimated_revenue"))
         for name in MART_VIEWS]
-    return reports[0].union(reports[1]).union(reports[2])
+    return found[0].union(found[1]).union(found[2])
 
 
 def fact_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +353,7 @@ def _interrupting_store(wh: Warehouse) -> Warehouse:
     """A handle on ``wh``'s folder whose next publication of the listings
     table fails after the data was written, leaving an unpublished folder
     behind as a crash would."""
-    other = Warehouse(wh.spark, wh.store.root, as_of=wh.as_of)
+    other = Warehouse(wh.spark, wh.store.root, as_of=wh.as_of, database=wh.database)
     publish = other.store._publish
 
     def fail(name, *args, **kwargs):
@@ -336,7 +380,7 @@ def build_resume_after_failure(spark: SparkSession, data_dir: str,
             pending.discard((current["build"], stage))
             raise InterruptedBuild(f"stopped before {stage}")
 
-    wh = Warehouse(spark, scratch_folder(spark, "resume"), as_of=as_of, before_stage=hook)
+    wh = Warehouse(spark, scratch_folder(spark, "resume"), as_of=as_of, before_stage=hook, database=SCRATCH_DATABASE)
     crashed_write = False
     for _ in range(len(pending) + 3):
         try:

@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 
 from rentlens import DEFAULT_AS_OF
 from rentlens.functions.columns import (
-    estimated_revenue, estimated_stays, is_active, normalize_name,
+    estimated_revenue, is_active, normalize_name,
     pct_change, safe_ratio, year_month,
 )
 from rentlens.operators.joins import validity_join
-from rentlens.plans import gold
-from rentlens.schemas import PRICE_TYPE, REVENUE_TYPE
+from rentlens.plans import gold, reports
+from rentlens.schemas import REVENUE_TYPE
 
-MEASURES = ["active_listings_rate", "min_price", "max_price", "median_price", "avg_price",
-            "distinct_hosts", "superhost_rate", "avg_review_score", "total_stays",
-            "pct_change_active", "pct_change_inactive", "total_estimated_revenue",
-            "avg_estimated_revenue_per_listing"]
+MEASURES = list(reports.MEASURES)
 HOST_MART_COLUMNS = ["host_neighbourhood_lga", "year", "month", "distinct_hosts",
                      "total_estimated_revenue", "estimated_revenue_per_host"]
 
@@ -32,56 +29,14 @@ def market_measures(base: DataFrame, keys: list[str]) -> DataFrame:
     """The thirteen monthly measures per ``keys`` + year + month.
 
     ``base`` rows carry price, availability_30, host (the id counted by
-    distinct_hosts), superhost and a multiplicity: ``w`` is how many
-    combinations of dimension matches the row stands for, and ``rating_total``
-    / ``rating_n`` are the sum and count of non-null ratings over those
-    combinations.  Weighting instead of materialising every combination gives
-    the same counts, sums, means and exact (frequency-weighted, interpolated)
-    median while the input stays one row per observation and area.  One
-    aggregation (partial aggregation before the shuffle; the two distinct
+    distinct_hosts), superhost and the weights that ``reports.AGGREGATES`` describes.
+    One aggregation (partial aggregation before the shuffle; the two distinct
     counts expand each row) and one window for both month-on-month changes.
     """
-    active = is_active()
-    w = F.col("w")
-
-    def act(c: Column) -> Column:
-        return F.when(active, c)
-
-    price = F.col("price")
-    group = [*keys, "year", "month"]
-    agg = base.groupBy(*group).agg(
-        F.sum(w).alias("_n"),
-        F.sum(F.when(active, w).otherwise(F.lit(0))).alias("_a"),
-        F.min(act(price)).alias("min_price"),
-        F.max(act(price)).alias("max_price"),
-        F.percentile(act(price.cast("double")), F.lit(0.5), w).alias("median_price"),
-        F.sum(act(price * w)).alias("_price_sum"),
-        F.sum(act(F.when(price.isNotNull(), w))).alias("_price_n"),
-        F.count_distinct(F.col("host")).alias("distinct_hosts"),
-        F.count_distinct(F.when(active & F.col("superhost"), F.col("host"))).alias("_super"),
-        F.sum(act(F.col("rating_total"))).alias("_rating_sum"),
-        F.sum(act(F.col("rating_n"))).alias("_rating_n"),
-        F.sum(act(estimated_stays() * w)).cast("bigint").alias("total_stays"),
-        F.sum(act(estimated_revenue() * w)).cast(REVENUE_TYPE).alias("total_estimated_revenue"),
-    )
-    win = month_order(keys)
-    inactive = F.col("_n") - F.col("_a")
-    return agg.select(
-        *group,
-        safe_ratio(F.col("_a"), F.col("_n"), 100.0).alias("active_listings_rate"),
-        F.col("min_price").cast(PRICE_TYPE).alias("min_price"),
-        F.col("max_price").cast(PRICE_TYPE).alias("max_price"),
-        "median_price",
-        safe_ratio(F.col("_price_sum"), F.col("_price_n")).alias("avg_price"),
-        F.col("distinct_hosts").cast("bigint").alias("distinct_hosts"),
-        safe_ratio(F.col("_super"), F.col("distinct_hosts"), 100.0).alias("superhost_rate"),
-        safe_ratio(F.col("_rating_sum"), F.col("_rating_n")).alias("avg_review_score"),
-        "total_stays",
-        pct_change(F.col("_a"), F.lag("_a").over(win)).alias("pct_change_active"),
-        pct_change(inactive, F.lag(inactive).over(win)).alias("pct_change_inactive"),
-        "total_estimated_revenue",
-        safe_ratio(F.col("total_estimated_revenue"), F.col("_a")).alias("avg_estimated_revenue_per_listing"),
-    )
+    group, months = [*keys, "year", "month"], month_order(keys)
+    sums = base.groupBy(*group).agg(*(F.expr(sql).alias(name) for name, sql in reports.AGGREGATES.items()))
+    changes = sums.select("*", F.lag("a").over(months).alias("last_a"), F.lag(F.col("n") - F.col("a")).over(months).alias("last_inactive"))
+    return changes.select(*group, *(F.expr(sql).alias(name) for name, sql in reports.MEASURES.items()))
 
 
 def sorted_by(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -97,121 +52,38 @@ def unweighted(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- star-schema marts
 
-def _host_versions(dm_host_df: DataFrame) -> DataFrame:
-    return dm_host_df.select(F.col("host_key").alias("_hv_key"),
-                             F.col("host_is_superhost").alias("superhost"),
-                             "valid_from", "valid_to")
+PROPERTY_GROUP = list(reports.PROPERTY_GROUP)
 
 
 def fact_with_host_versions(fact: DataFrame, dm_host_df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each fact row with every host version valid on its scrape date."""
-    return validity_join(fact, _host_versions(dm_host_df), "host_key", "_hv_key", "scraped_date", as_of)
+    versions = dm_host_df.select(F.col("host_key").alias("_hv_key"), F.col("host_is_superhost").alias("superhost"), "valid_from", "valid_to")
+    return validity_join(fact, versions, "host_key", "_hv_key", "scraped_date", as_of)
 
 
-def valid_version_counts(fact: DataFrame, dm_host_df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Per (host_key, scrape date) of the fact: how many host versions are
-    valid that day and whether any of them is a superhost.
-
-    Joins distinct (host, date) pairs instead of fact rows, so the interval
-    join's input is bounded by hosts x scrape days.
-    """
-    pairs = fact.select(F.col("host_key").alias("_hk"), F.col("scraped_date").alias("_d")) \
-        .where(F.col("_hk").isNotNull() & F.col("_d").isNotNull()).distinct()
-    joined = validity_join(pairs, _host_versions(dm_host_df), "_hk", "_hv_key", "_d", as_of, how="inner")
-    return joined.groupBy("_hk", "_d").agg(F.count(F.lit(1)).alias("_versions"),
-                                            F.bool_or(F.col("superhost")).alias("superhost"))
-
-
-FACT_WEIGHT = "fact_weight"
-MART_FACT_COLUMNS = ["lga_key", "scraped_date", "price", "availability_30", "host_key", "property_key"]
-
-
-def weighted_fact(fact: DataFrame) -> DataFrame:
-    """The fact's columns the marts read, with identical rows folded into one
-    row carrying their count in ``fact_weight``.
-
-    Fan-out rows of one observation are identical here (all host versions
-    share host_key, all property variants share property_key), so this
-    shrinks the fact to about one row per observation and area.  Partial
-    aggregation folds most duplicates before the shuffle.  A fact that already
-    carries ``fact_weight`` is returned as it is."""
-    if FACT_WEIGHT in fact.columns:
-        return fact
-    return fact.groupBy(*MART_FACT_COLUMNS).agg(F.count(F.lit(1)).alias(FACT_WEIGHT))
-
-
-def _with_version_weight(fact: DataFrame, dm_host_df: DataFrame, as_of: str) -> DataFrame:
-    """Weighted fact rows with ``_vw``: how many mart rows each stands for
-    before the property join (fact weight x versions valid that day, at
-    least one)."""
-    fact = weighted_fact(fact)
-    hv = valid_version_counts(fact, dm_host_df, as_of)
-    joined = fact.join(hv, (fact["host_key"] == hv["_hk"]) & (fact["scraped_date"] == hv["_d"]), "left")
-    return joined.withColumn("_vw", (F.coalesce(F.col("_versions"), F.lit(1)) * F.col(FACT_WEIGHT)).cast("bigint"))
+def _property_group_columns() -> list[Column]:
+    return [F.expr(f"coalesce({name}, {default})").alias(name) for name, default in reports.PROPERTY_GROUP.items()]
 
 
 def dm_listing_neighbourhood(fact: DataFrame, dm_host_df: DataFrame, dm_property_df: DataFrame,
                              as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Thirteen monthly measures per listing area (hashed area key or 'Unknown').
 
-    Every fact row stands for (valid host versions) x (property variants of
-    its key) combinations; the property side contributes the variants' ratings.
+    Every fact row stands for (valid host versions) x (property variants of its key)
+    combinations; the property side contributes the variants' ratings.
     """
-    props = dm_property_df.groupBy(F.col("property_key").alias("_pk")).agg(
-        F.count(F.lit(1)).alias("_variants"),
-        F.sum("review_scores_rating").alias("_rsum"),
-        F.count("review_scores_rating").alias("_rn"))
-    base = _with_version_weight(fact, dm_host_df, as_of)
-    base = base.join(props, base["property_key"] == props["_pk"], "left")
-    vw = F.col("_vw")
-    return market_measures(base.select(
-        F.coalesce(F.col("lga_key"), F.lit("Unknown")).alias("listing_neighbourhood_lga"),
-        *year_month("scraped_date"), "price", "availability_30",
-        F.col("host_key").alias("host"), "superhost",
-        (vw * F.coalesce(F.col("_variants"), F.lit(1))).alias("w"),
-        (F.col("_rsum") * vw).alias("rating_total"),
-        (F.coalesce(F.col("_rn"), F.lit(0)) * vw).alias("rating_n"),
-    ), ["listing_neighbourhood_lga"])
-
-
-PROPERTY_GROUP = ["property_type", "room_type", "accommodates"]
-
-
-def _property_group_columns() -> list[Column]:
-    return [F.coalesce(F.col("property_type"), F.lit("Unknown")).alias("property_type"),
-            F.coalesce(F.col("room_type"), F.lit("Unknown")).alias("room_type"),
-            F.coalesce(F.col("accommodates"), F.lit(0)).alias("accommodates")]
+    return reports.report("dm_listing_neighbourhood", fact, dm_host_df, dm_property_df, as_of)
 
 
 def dm_property_type(fact: DataFrame, dm_host_df: DataFrame, dm_property_df: DataFrame,
                      as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Thirteen monthly measures per matched property type, room type and capacity.
-
-    Variants of one key that share type, room and capacity are folded into one
-    weighted row before the join, so a fact row meets one row per group.
-    """
-    props = dm_property_df.groupBy(F.col("property_key").alias("_pk"), *_property_group_columns()).agg(
-        F.count(F.lit(1)).alias("_variants"),
-        F.sum("review_scores_rating").alias("_rsum"),
-        F.count("review_scores_rating").alias("_rn"))
-    base = _with_version_weight(fact, dm_host_df, as_of)
-    base = base.join(props, base["property_key"] == props["_pk"], "left")
-    vw = F.col("_vw")
-    return market_measures(base.select(
-        *_property_group_columns(), *year_month("scraped_date"), "price", "availability_30",
-        F.col("host_key").alias("host"), "superhost",
-        (vw * F.coalesce(F.col("_variants"), F.lit(1))).alias("w"),
-        (F.col("_rsum") * vw).alias("rating_total"),
-        (F.coalesce(F.col("_rn"), F.lit(0)) * vw).alias("rating_n"),
-    ), PROPERTY_GROUP)
+    """Thirteen monthly measures per matched property type, room type and capacity."""
+    return reports.report("dm_property_type", fact, dm_host_df, dm_property_df, as_of)
 
 
 def dm_host_neighbourhood(fact: DataFrame, dm_host_df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Distinct hosts and revenue over all rows (active or not) per listing area."""
-    base = _with_version_weight(fact, dm_host_df, as_of)
-    return host_revenue(base.select(F.coalesce(F.col("lga_key"), F.lit("Unknown")).alias("host_neighbourhood_lga"),
-                                    *year_month("scraped_date"), F.col("host_key").alias("host"),
-                                    "availability_30", "price", F.col("_vw").alias("w")))
+    return reports.report("dm_host_neighbourhood", fact, dm_host_df, None, as_of)
 
 
 def host_revenue(base: DataFrame) -> DataFrame:

@@ -50,14 +50,15 @@ def with_validation(raw: DataFrame) -> DataFrame:
 
 
 def listings_clean(raw: DataFrame) -> DataFrame:
-    """Valid raw rows, typed: no de-duplication and no key filter."""
-    checked = with_validation(raw)
+    """Valid raw rows, typed: no de-duplication and no key filter.  Rows that already
+    went through ``with_validation`` are not checked again."""
+    checked = raw if "_bad" in raw.columns else with_validation(raw)
     return typed_listings(checked.where(F.col("_bad") == F.lit("")))
 
 
 def quarantine_rows(raw: DataFrame, load: int) -> DataFrame:
     """Raw rows failing validation, once per occurrence."""
-    checked = with_validation(raw)
+    checked = raw if "_bad" in raw.columns else with_validation(raw)
     return (checked.where(F.col("_bad") != F.lit(""))
             .select(F.lit(load).cast("int").alias("load"),
                     "listing_id", "scraped_date",

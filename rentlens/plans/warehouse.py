@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from rentlens import DEFAULT_AS_OF, schemas
 from rentlens.operators import scd2
 from rentlens.operators.upsert import upsert, upsert_from_other_loads
-from rentlens.plans import gold, marts, silver, views
+from rentlens.plans import gold, marts, reports, silver
+from rentlens.session import stored
 from rentlens.sources.raw import RawInputs
 from rentlens.sources.store import TableStore
 
@@ -48,11 +49,15 @@ def distinct_values(df: DataFrame, column: F.Column) -> list[str]:
 
 
 class Warehouse:
+    """The tables stored under ``root``.  Its reports are published in the catalog as
+    views of ``database``, which other warehouses should not share."""
+
     def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                 before_stage: Callable[[str], None] | None = None):
+                 before_stage: Callable[[str], None] | None = None, database: str = "rentlens"):
         self.spark = spark
         self.store = TableStore(spark, root)
         self.as_of = as_of
+        self.database = database
         self.before_stage = before_stage or (lambda stage: None)
 
     # ------------------------------------------------------------ listings
@@ -61,42 +66,39 @@ class Warehouse:
         """The stored listings table L (22 columns)."""
         return self.store.read(LISTINGS, parts=months).select(*schemas.LISTING_COLUMNS)
 
-    def _quarantine(self, raw: DataFrame, load_no: int) -> None:
-        part = f"load-{load_no}"
-        self.store.replace_parts(QUARANTINE, silver.quarantine_rows(raw, load_no), F.lit(part), [part],
+    def quarantine(self, checked: DataFrame, load_no: int, part: str) -> None:
+        self.store.replace_parts(QUARANTINE, silver.quarantine_rows(checked, load_no), F.lit(part), [part],
                                  cluster_by=["listing_id", "scraped_date"])
 
     def load_listings(self, raw: DataFrame, load_no: int, load_id: str | None = None) -> bool:
         """Validate a raw load, quarantine its invalid rows and upsert the rest
-        on (listing_id, scraped_date).  Only the scrape months present in the
-        batch are read and rewritten.  Returns False if the load was applied."""
+        on (listing_id, scraped_date).  The load is read and validated once; only the
+        scrape months present in it are rewritten.  Returns False if the load was
+        applied.  Raises ``TableChanged`` if another load was published meanwhile;
+        nothing has changed then and the load can be run again."""
         load_id = load_id or f"load-{load_no}"
-        if load_id in self.store.applied(LISTINGS):
+        base = self.store.manifest(LISTINGS)
+        if base and load_id in base["applied"]:
             return False
-        self._quarantine(raw, load_no)
-        batch = silver.listings_clean(raw).withColumn(LOAD_COLUMN, F.lit(load_id))
+        checked = stored(silver.with_validation(raw), "checked-load")
+        self.quarantine(checked, load_no, load_id)
+        batch = silver.listings_clean(checked).withColumn(LOAD_COLUMN, F.lit(load_id))
         months = distinct_values(batch, month_key())
-        if self.store.exists(LISTINGS):
-            stored = self.store.read(LISTINGS, parts=months)
-            rows = upsert(stored, batch, schemas.LISTING_KEY)
-        else:
-            rows = batch
-        self.store.replace_parts(LISTINGS, rows, month_key(), months, applied=[load_id],
-                                 cluster_by=["listing_id"])
+        rows = upsert(self.store.read(LISTINGS, parts=months, version=base), batch, schemas.LISTING_KEY) if base else batch
+        self.store.replace_parts(LISTINGS, rows, month_key(), months, applied=[load_id], cluster_by=["listing_id"], base=base)
         return True
 
     def apply_stream_batch(self, batch_clean: DataFrame, stream_id: str, epoch: int) -> bool:
         """Upsert one micro-batch of a streamed load.  Rows of the same stream
         never replace each other; an epoch already applied is skipped."""
-        tag = f"{stream_id}#{epoch}"
-        if tag in self.store.applied(LISTINGS):
+        tag, base = f"{stream_id}#{epoch}", self.store.manifest(LISTINGS)
+        if tag in base["applied"]:
             return False
         batch = batch_clean.withColumn(LOAD_COLUMN, F.lit(stream_id))
         months = distinct_values(batch, month_key())
-        stored = self.store.read(LISTINGS, parts=months)
-        rows = upsert_from_other_loads(stored, batch, schemas.LISTING_KEY, LOAD_COLUMN, stream_id)
-        self.store.replace_parts(LISTINGS, rows, month_key(), months, applied=[tag],
-                                 cluster_by=["listing_id"])
+        earlier = self.store.read(LISTINGS, parts=months, version=base)
+        rows = upsert_from_other_loads(earlier, batch, schemas.LISTING_KEY, LOAD_COLUMN, stream_id)
+        self.store.replace_parts(LISTINGS, rows, month_key(), months, applied=[tag], cluster_by=["listing_id"], base=base)
         return True
 
     def backfill_month(self, inputs: RawInputs, month: str) -> None:
@@ -136,17 +138,18 @@ class Warehouse:
 
         Only open versions can change, so they form a partition of their own.  The
         versions that a run closes become a new one and are never written again."""
-        runs = self.store.applied(HISTORY)
+        base = self.store.manifest(HISTORY)
+        runs = base["applied"] if base else []
         if run_id in runs:
             return False
         source = source if source is not None else self.table("silver/host_clean")
-        if self.store.exists(HISTORY):
-            versions = scd2.snapshot_next(self.store.read(HISTORY, parts=["open"]), source)
+        if base:
+            versions = scd2.snapshot_next(self.store.read(HISTORY, parts=["open"], version=base), source)
         else:
             versions = scd2.snapshot_first(source)
         closed = f"closed-{len(runs)}"
         self.store.replace_parts(HISTORY, versions, F.when(F.col("valid_to").isNull(), "open").otherwise(closed),
-                                 ["open", closed], applied=[run_id], cluster_by=["host_id"])
+                                 ["open", closed], applied=[run_id], cluster_by=["host_id"], base=base)
         return True
 
     def rebuild_gold(self) -> None:
@@ -182,12 +185,12 @@ class Warehouse:
                                    [*marts.PROPERTY_GROUP, "year", "month"])
         raise KeyError(name)
 
-    def publish_views(self, prefix: str = "") -> None:
-        """Publish the reports in this session, with its ``as_of``, over the current
-        gold tables.  A session that opens an existing warehouse calls this to
-        find the reports by name; they hold no rows."""
-        views.publish_gold(self.spark, self.fact(), self.table("gold/dm_host"), self.table("gold/dm_property"))
-        views.create_mart_views(self.spark, self.as_of, prefix)
+    def publish_views(self) -> None:
+        """Publish the reports over the current gold tables for all sessions, and let
+        this session read them by name as of its ``as_of``.  Where no catalog is kept
+        between applications, this also attaches an existing warehouse."""
+        reports.publish(self.store, self.database)
+        reports.read_as_of(self.spark, self.as_of, self.database)
 
     # ------------------------------------------------------------ builds
 
@@ -205,7 +208,7 @@ class Warehouse:
         self._stage(build_id, "silver", lambda: self.rebuild_silver(inputs))
         self._stage(build_id, "host_snapshot", lambda: self.snapshot_hosts(f"{build_id}:snapshot"))
         self._stage(build_id, "gold", self.rebuild_gold)
-        self.publish_views()  # views live in the session, so a resumed build needs them too
+        self.publish_views()  # also after a stop between the gold tables and their publication
 
     def incremental_build(self, inputs: RawInputs, build_id: str = "build-2") -> None:
         """Second build: upsert the increment, snapshot again, rebuild gold."""
@@ -214,7 +217,7 @@ class Warehouse:
         self._stage(build_id, "silver", lambda: self.rebuild_silver(inputs))
         self._stage(build_id, "host_snapshot", lambda: self.snapshot_hosts(f"{build_id}:snapshot"))
         self._stage(build_id, "gold", self.rebuild_gold)
-        self.publish_views()  # views live in the session, so a resumed build needs them too
+        self.publish_views()  # also after a stop between the gold tables and their publication
 
     def row_counts(self) -> DataFrame:
         """Rows held by every stored dataset, and rows returned by each mart."""

@@ -3,6 +3,9 @@ works on local disks, HDFS and object stores configured for Spark."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -38,23 +41,35 @@ class FileSystem:
             stream.close()
 
     def write_text_atomic(self, path: str, text: str) -> bool:
-        """Write ``text`` to ``path`` in one step: write a hidden temporary
-        file beside it, then rename.  Returns False if ``path`` already exists."""
+        """Write ``text`` to ``path`` unless that exists; False if it does.
+
+        The text is first written to a hidden file of its own, then given its name in
+        one step that fails if another writer was faster: a hard link on local disks,
+        elsewhere a rename, which HDFS refuses where the target exists.
+        """
         fs, p = self._resolve(path)
         if fs.exists(p):
             return False
         parent = p.getParent()
         fs.mkdirs(parent)
-        tmp = self._jvm.org.apache.hadoop.fs.Path(parent, f".{p.getName()}.tmp")
-        out = fs.create(tmp, True)
+        tmp = self._jvm.org.apache.hadoop.fs.Path(parent, f".{p.getName()}.{uuid.uuid4().hex}.tmp")
+        out = fs.create(tmp, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        ok = bool(fs.rename(tmp, p))
-        if not ok:
+        if fs.getUri().getScheme() != "file":
+            published = bool(fs.rename(tmp, p))
+            if not published:
+                fs.delete(tmp, False)
+            return published
+        try:
+            os.link(tmp.toUri().getPath(), p.toUri().getPath())
+            return True
+        except FileExistsError:
+            return False
+        finally:
             fs.delete(tmp, False)
-        return ok
 
     def write_text(self, path: str, text: str) -> None:
         if not self.write_text_atomic(path, text):

@@ -4,9 +4,11 @@ Plain Parquet has no MERGE and overwriting a path the query reads from
 destroys it.  Every table here is therefore a series of manifests: small JSON
 files, one per version, that name the data folders making up the table.
 
-* Writers put new data in fresh folders, then publish a new manifest with a
-  single rename.  Readers always open the newest manifest, so they see the
+* Writers put new data in fresh folders, then publish a new manifest in a
+  single step.  Readers always open the newest manifest, so they see the
   complete old state or the complete new state, never a partial write.
+* Of several writers that start from one version, one publishes the next; the
+  others get ``TableChanged`` and leave no trace in the table.
 * Partitioned tables (listings by scrape month, quarantine by load) replace
   only the partitions a write touches; other partitions keep their files.
 * A manifest records the batch ids applied to the table in the same step as
@@ -31,6 +33,10 @@ WHOLE = "all"
 PART_COL = "store_part"
 
 
+class TableChanged(RuntimeError):
+    """Another writer has published a version since this write began."""
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -70,14 +76,15 @@ class TableStore:
                     "partition_by": layout, "applied": applied}
         path = f"{self._manifest_dir(name)}/{version:010d}.json"
         if not self.fs.write_text_atomic(path, json.dumps(manifest, sort_keys=True)):
-            raise RuntimeError(f"table {name} changed during the write (version {version} exists)")
+            raise TableChanged(f"table {name} changed during the write (version {version} exists)")
         return manifest
 
     # ------------------------------------------------------------ reading
 
-    def read(self, name: str, parts: list[str] | None = None) -> DataFrame:
-        """The table's current rows, optionally restricted to some partitions."""
-        m = self.manifest(name)
+    def read(self, name: str, parts: list[str] | None = None, version: dict | None = None) -> DataFrame:
+        """The rows of a table, optionally restricted to some partitions; those of the
+        manifest ``version`` instead of the current ones if it is given."""
+        m = version or self.manifest(name)
         if m is None:
             raise KeyError(f"table {name} does not exist under {self.root}")
         schema = T.StructType.fromJson(json.loads(m["schema"]))
@@ -113,31 +120,40 @@ class TableStore:
         return self._publish(name, base, {WHOLE: folder}, df.schema, partition_by or [], done)
 
     def replace_parts(self, name: str, df: DataFrame, part_key: F.Column, parts: list[str],
-                      applied: list[str] | None = None, schema: T.StructType | None = None,
-                      cluster_by: list[str] | None = None) -> dict:
+                      applied: list[str] | None = None, cluster_by: list[str] | None = None,
+                      base: dict | None = None) -> dict:
         """Replace the partitions named in ``parts`` with the rows of ``df``.
 
         ``part_key`` computes each row's partition name; ``parts`` must list
         every partition ``df`` has rows for (a partition listed without rows
         becomes empty).  Other partitions keep their folders untouched.
+
+        If ``df`` was made from the table itself, ``base`` must be the manifest that it
+        was read from: the write then fails if the table has changed since.  Rows that
+        do not depend on the table's state are added to whatever version is current.
         """
-        base = self.manifest(name)
-        schema = schema or df.schema
         run = f"data/{uuid.uuid4().hex}"
         keyed = df.withColumn(PART_COL, part_key)
-        order = [F.col(PART_COL), *[F.col(c) for c in (cluster_by or [])]]
-        (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+        order = [PART_COL, *(cluster_by or [])]
+        # Adaptive execution splits large partitions over tasks and needs no sample of the rows.
+        (keyed.hint("rebalance", PART_COL).sortWithinPartitions(*order)
          .write.mode("errorifexists").partitionBy(PART_COL).parquet(f"{self.table_dir(name)}/{run}"))
-        new_parts = dict(base["parts"]) if base else {}
         written = set(self.fs.list_names(f"{self.table_dir(name)}/{run}"))
-        for p in parts:
-            sub = f"{PART_COL}={p}"
-            if sub in written:
-                new_parts[p] = f"{run}/{sub}"
-            else:
-                new_parts.pop(p, None)
-        done = sorted(set(base["applied"] if base else []) | set(applied or []))
-        return self._publish(name, base, new_parts, schema, [], done)
+        while True:
+            current = base or self.manifest(name)
+            new_parts = dict(current["parts"]) if current else {}
+            for p in parts:
+                sub = f"{PART_COL}={p}"
+                if sub in written:
+                    new_parts[p] = f"{run}/{sub}"
+                else:
+                    new_parts.pop(p, None)
+            done = sorted(set(current["applied"] if current else []) | set(applied or []))
+            try:
+                return self._publish(name, current, new_parts, df.schema, [], done)
+            except TableChanged:
+                if base:
+                    raise
 
     def record(self, name: str, applied: list[str]) -> dict:
         """Publish a new version that only adds applied-batch ids."""

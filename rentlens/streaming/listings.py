@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rentlens import schemas
 from rentlens.functions.columns import is_active, normalize_name
 from rentlens.plans import gold, silver
-from rentlens.plans.warehouse import QUARANTINE, Warehouse
+from rentlens.plans.warehouse import Warehouse
 
 
 def read_listing_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,8 +44,7 @@ def stream_upsert(wh: Warehouse, source: str, stream_id: str = "stream-increment
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            part = f"{stream_id}-{epoch}"
-            wh.store.replace_parts(QUARANTINE, silver.quarantine_rows(batch, load_no), F.lit(part), [part])
+            wh.quarantine(batch, load_no, f"{stream_id}-{epoch}")
             wh.apply_stream_batch(silver.listings_clean(batch), stream_id, epoch)
         finally:
             batch.unpersist()

@@ -78,11 +78,10 @@ def test_host_mart_equals_materialised(star):
 
 
 def test_weighted_fact_equals_folded_fact(star):
-    folded = marts.weighted_fact(star.fact)
-    direct = star.fact_weighted.select(*folded.columns)
-    assert sorted(map(tuple, folded.collect()), key=repr) == sorted(
-        map(tuple, direct.groupBy(*marts.MART_FACT_COLUMNS).agg(F.sum("fact_weight").alias("fact_weight"))
-            .select(*folded.columns).collect()), key=repr)
+    columns = ["lga_key", "scraped_date", "price", "availability_30", "host_key", "property_key"]
+    folded = star.fact.groupBy(*columns).agg(F.count("*").alias("fact_weight"))
+    direct = star.fact_weighted.groupBy(*columns).agg(F.sum("fact_weight").alias("fact_weight"))
+    assert sorted(map(tuple, folded.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
     got = marts.dm_listing_neighbourhood(star.fact_weighted, star.dm_host, star.dm_property, AS_OF)
     expected = marts.dm_listing_neighbourhood(star.fact, star.dm_host, star.dm_property, AS_OF)
     _compare(got, expected, ["listing_neighbourhood_lga", "year", "month"])

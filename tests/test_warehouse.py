@@ -2,14 +2,16 @@
 table layout and streamed loads, on the smallest data folder."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from rentlens import jobs, schemas
-from rentlens.plans import silver
-from rentlens.plans.warehouse import LISTINGS, Warehouse
+from rentlens.plans import reports, silver
+from rentlens.plans.warehouse import LISTINGS, MART_VIEWS, Warehouse
 from rentlens.sources.raw import read_inputs
+from rentlens.sources.store import TableChanged, TableStore
 from rentlens.streaming import listings as streams
 
 
@@ -138,3 +140,52 @@ def test_sql_mart_views_follow_rebuilds(spark, inputs, tmp_path):
             for x, y in zip(a, b):
                 assert (x == y) or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(x))), (name, a, b)
     assert _multiset(spark.table("dm_host_neighbourhood")) != first
+
+
+def test_reports_outlast_their_session_and_follow_rebuilds(spark, small_dir, tmp_path):
+    builder = spark.newSession()
+    wh = Warehouse(builder, str(tmp_path / "wh"), database="reports_test")
+    wh.build(read_inputs(builder, small_dir))
+    reader = spark.newSession()  # knows the catalog only
+    first = {name: _multiset(reader.table(f"reports_test.{name}")) for name in MART_VIEWS}
+    assert first["dm_host_neighbourhood"] == _multiset(wh.mart("dm_host_neighbourhood")) != []
+    reports.read_as_of(reader, "2023-06-30", "reports_test")
+    early = reader.table("dm_listing_neighbourhood")
+    assert early.where("superhost_rate > 0 and (year, month) > (2023, 7)").count() == 0 < early.count()
+    wh.incremental_build(read_inputs(builder, small_dir))
+    for name in MART_VIEWS:
+        rows = _multiset(reader.table(f"reports_test.{name}"))
+        assert len(rows) == wh.mart(name).count() and rows != first[name]
+    assert reader.table("dm_host_neighbourhood").count() == wh.mart("dm_host_neighbourhood").count()
+
+
+def test_one_of_two_writers_is_refused(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    row = lambda i: spark.createDataFrame([(i,)], "i int")
+    store.replace_parts("t", row(0), F.lit("a"), ["a"])
+    base = store.manifest("t")
+    store.replace_parts("t", row(1), F.lit("b"), ["b"], applied=["one"], base=base)
+    with pytest.raises(TableChanged):
+        store.replace_parts("t", row(2), F.lit("c"), ["c"], applied=["two"], base=base)
+    assert _multiset(store.read("t")) == [(0,), (1,)] and store.applied("t") == {"one"}
+    # Many writers of one version at once: exactly one gets it.
+    with ThreadPoolExecutor(8) as writers:
+        won = list(writers.map(lambda i: store.fs.write_text_atomic(str(tmp_path / "v.json"), f"writer {i}"), range(8)))
+    assert sum(won) == 1 and store.fs.read_text(str(tmp_path / "v.json")) == f"writer {won.index(True)}"
+    assert not [n for n in store.fs.list_names(str(tmp_path)) if n.endswith(".tmp")]
+
+
+def test_two_loads_at_once_are_both_kept(spark, small_dir, expected_l):
+    assert _multiset(jobs.concurrent_loads(spark, small_dir)) == expected_l
+
+
+def test_a_load_scans_its_raw_rows_once(spark, inputs, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+    raw = inputs.listings_increment.mapInArrow(counted, inputs.listings_increment.schema)
+    Warehouse(spark, str(tmp_path / "wh")).load_listings(raw, 1)
+    assert reads.value == inputs.listings_increment.count()
