@@ -157,20 +157,21 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, label: str = "lang", text: str = "text", key: str = "doc_id",
-          sample_chars: int = 2_000_000) -> LanguageModel:
+          sample_chars: int = 2_000_000) -> LanguageModel | None:
     """Count the context trees on a bounded sample.
 
     Of every language, whole documents are taken in proportion such that about
     ``sample_chars`` characters are expected; which ones depends on a hash of
     ``key`` only.  The document with the smallest hash is always taken, so that no
-    language is left out.  Rows without language or text are not used.
+    language is left out.  Rows without language or text are not used; returns None if
+    no others are left, as in an empty table.
     """
     rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(key, label, text)
     place = F.pmod(F.xxhash64(key), F.lit(1_000_000))
     sizes = (rows.where(F.length(text) > 0).groupBy(label)
              .agg(F.sum(F.length(text)).alias("chars"), F.min(place).alias("first")).collect())
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return None
     below = F.lit(0.0)
     for row in sizes:
         share = min(1.0, sample_chars / row["chars"])
@@ -199,15 +200,17 @@ def _has_letter(text: str) -> Column:
     return F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False))
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text", key: str = "doc_id") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key``, ``lang_pred``, ``score`` and ``bits_per_byte`` for every row.
 
     ``score`` is the share of the winner when the code lengths are turned into
     probabilities.  Null texts and texts without a letter get ``und`` and 0.
     Rows with the same text get the same result; ties go to the first language
-    in alphabetical order.
+    in alphabetical order.  Without a model every row gets ``und``.
     """
     key_type = docs.schema[key].dataType.simpleString()
+    if model is None:
+        return docs.select(key, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(8.0).alias("bits_per_byte"))
 
     def score(batches):
         for batch in text_slices(batches, text, 2 << 20):
@@ -220,9 +223,12 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", key: str
         score, f"`{key}` {key_type}, lang_pred string, score double, bits_per_byte double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", least_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel | None, text: str = "text", least_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose language is found with ``least_score`` or more,
-    with all their columns."""
+    with all their columns.  Without a model there is nothing to judge by and all stay."""
+    if model is None:
+        return docs
+
     def keep(batches):
         for batch in text_slices(batches, text, 2 << 20):
             place = batch.schema.get_field_index(text)

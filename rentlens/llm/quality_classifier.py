@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from rentlens.llm.shared import sums, text_bytes, text_slices
 
@@ -118,70 +119,80 @@ def _features(docs: DataFrame, key: str) -> list:
     return _inputs(docs, key).mapInArrow(extract, f"id {key_type}, content binary, metadata binary").collect()
 
 
-def co_train(content: np.ndarray, metadata: np.ndarray, labels: np.ndarray, labelled: np.ndarray,
-             rounds: int = 4, sure: float = 0.97) -> tuple[Logistic, Logistic]:
-    """Train both views; ``labels`` counts where ``labelled`` is true.  A view
-    hands over what it gives a probability of ``sure`` or more, either way, in
-    growing portions: an equal part of the unlabelled documents each round."""
-    views = (content, metadata)
-    taught = [np.where(labelled, labels, np.nan) for _ in views]
-    models: list[Logistic] = []
-    for turn in range(rounds + 1):
-        models = [Logistic.fit(x[~np.isnan(y)], y[~np.isnan(y)]) for x, y in zip(views, taught, strict=True)]
-        if turn == rounds or labelled.all():
-            break
-        bar = np.log(sure / (1 - sure))
-        for i, other in ((0, 1), (1, 0)):
-            logit = models[i].logit(views[i])
-            free = np.flatnonzero(~labelled & (np.abs(logit) >= bar))
-            portion = int(np.ceil((~labelled).sum() * (turn + 1) / rounds))
-            best = free[np.argsort(-np.abs(logit[free]), kind="stable")[:portion]]
-            taught[other][~labelled] = np.nan
-            taught[other][best] = logit[best] > 0
-    return models[0], models[1]
+def view_logits(content: Logistic, metadata: Logistic, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """What the two views say of (id, text, source, lang) rows."""
+    bins, starts, whole = content_bins(batch.column(1))
+    total = np.maximum(sums(whole, starts), 1)
+    own = np.clip(sums(np.where(whole, content.weights[bins], 0), starts) / total + content.bias, -30, 30)
+    return own, metadata.logit(metadata_features(batch))
+
+
+def surest(docs: DataFrame, views: list[Logistic], key: str, most: int, sure: float) -> list:
+    """The rows (id, view, good) that each view is surest of among all ``docs``: up to
+    ``most`` good and as many bad ones, of those with a probability of ``sure`` or more."""
+    def score(batches):
+        for batch in text_slices(batches, "text", 2 << 20):
+            yield pa.record_batch([batch.column(0), *map(pa.array, view_logits(*views, batch))], ["id", "content", "metadata"])
+
+    by_view = F.explode(F.array(*(F.struct(F.lit(i).alias("view"), F.col(c).alias("logit")) for i, c in enumerate(("content", "metadata")))))
+    found = (_inputs(docs, key).mapInArrow(score, f"id {docs.schema[key].dataType.simpleString()}, content double, metadata double")
+             .select("id", by_view.alias("said")).select("id", "said.view", (F.col("said.logit") > 0).alias("good"), F.abs("said.logit").alias("strength"))
+             .where(F.col("strength") >= float(np.log(sure / (1 - sure)))))
+    best = Window.partitionBy("view", "good").orderBy(F.desc("strength"), F.xxhash64("id"), "id")
+    return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= most).select("id", "view", "good").collect()
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality",
-          most_labelled: int = 3000, most_unlabelled: int = 3000) -> TwoViewModel | None:
-    """Co-train on at most ``most_labelled`` labelled and about ``most_unlabelled``
-    other documents, chosen by a hash of ``key``.  A third of the labelled ones
-    calibrates the result.  Returns None if the labels lack one of the classes.
+          most_labelled: int = 3000, most_taught: int = 3000, rounds: int = 3, sure: float = 0.97) -> TwoViewModel | None:
+    """Co-train on at most ``most_labelled`` labelled documents, chosen by a hash of
+    ``key``, and on all others.
+
+    In each round both views judge every document without a label, and each learns what
+    the other is surest of: a growing number of documents, ``most_taught`` in the last
+    round, half of them good.  A third of the labelled ones calibrates the result.
+    Returns None if the labels lack one of the classes.  Documents without a ``key``
+    teach nothing.
     """
+    docs = docs.where(F.col(key).isNotNull())
     chosen = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias(label))
               .orderBy(F.xxhash64(key), key).limit(most_labelled).collect())
     known = {row[key]: float(row[label]) for row in chosen}
     if len({*known.values()}) < 2:
         return None
-    ids = docs.sparkSession.createDataFrame([(k,) for k in known], docs.select(key).schema)
-    share = most_unlabelled / max(docs.count(), 1)
-    pool = docs.where((F.pmod(F.xxhash64(key, F.lit("pool")), F.lit(1_000_000)) < share * 1_000_000))
-    rows = {r["id"]: r for r in _features(docs.join(F.broadcast(ids), key, "left_semi"), key)}
-    rows |= {r["id"]: r for r in _features(pool, key) if r["id"] not in rows}
-    if not rows:
-        return None
+
+    def features_of(keys) -> dict:
+        """Both views' features of a bounded set of documents."""
+        ids = F.broadcast(docs.sparkSession.createDataFrame([(k,) for k in keys], docs.select(key).schema))
+        return {r["id"]: [np.frombuffer(r[c], np.float32).astype(float) for c in ("content", "metadata")]
+                for r in _features(docs.join(ids, key, "left_semi"), key)} if keys else {}
+
+    rows = features_of(list(known))
     order = sorted(rows)
-    content, metadata = (np.stack([np.frombuffer(rows[i][c], np.float32) for i in order]).astype(float)
-                         for c in ("content", "metadata"))
-    has_label = np.array([i in known for i in order])
-    y = np.array([known.get(i, 0.0) for i in order])
-    test = has_label & (np.cumsum(has_label) % 3 == 0)
-    if len({*y[test]}) < 2 or len({*y[has_label & ~test]}) < 2:
+    learn, test = [k for i, k in enumerate(order, 1) if i % 3], order[2::3]
+    if any(len({known[k] for k in part}) < 2 for part in (learn, test)):
         return None
-    first, second = co_train(content[~test], metadata[~test], y[~test], has_label[~test])
-    both = np.stack([first.logit(content[test]), second.logit(metadata[test])], axis=1)
-    return TwoViewModel(first, second, Logistic.fit(both, y[test]))
+    others = docs.join(F.broadcast(docs.sparkSession.createDataFrame([(k,) for k in known], docs.select(key).schema)), key, "left_anti")
+    taught: list[list] = [[], []]  # for each view: (features, label) that the other one is sure of
+    for turn in range(rounds + 1):
+        views = [Logistic.fit(np.stack([*(rows[k][v] for k in learn), *(x for x, _ in taught[v])]),
+                              np.array([*(known[k] for k in learn), *(y for _, y in taught[v])])) for v in (0, 1)]
+        if turn == rounds:
+            break
+        found = surest(others, views, key, most_taught * (turn + 1) // rounds // 2, sure)
+        other_rows = features_of(sorted({r["id"] for r in found}))
+        taught = [[(other_rows[r["id"]][v], float(r["good"])) for r in found if r["view"] != v] for v in (0, 1)]
+    both = np.array([[view.logit(x[None])[0] for view, x in zip(views, rows[k], strict=True)] for k in test])
+    return TwoViewModel(*views, Logistic.fit(both, np.array([known[k] for k in test])))
 
 
 def probabilities(model: TwoViewModel | None, batch: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
     """Which texts hold more than white space; and the probability of good quality
     by content, by metadata and by both, of (id, text, source, lang) rows."""
-    bins, starts, whole = content_bins(batch.column(1))
+    _, starts = text_bytes(batch.column(1))
     filled = sums(KINDS[text_bytes(batch.column(1))[0]] != 3, starts) > 0
     if model is None:
         return filled, [np.where(filled, np.nan, 0.0)] * 3
-    total = np.maximum(sums(whole, starts), 1)
-    content = np.clip(sums(np.where(whole, model.content.weights[bins], 0), starts) / total + model.content.bias, -30, 30)
-    metadata = model.metadata.logit(metadata_features(batch))
+    content, metadata = view_logits(model.content, model.metadata, batch)
     both = model.combined.logit(np.stack([content, metadata], axis=1))
     return filled, [np.where(filled, 1 / (1 + np.exp(-x)), 0.0) for x in (content, metadata, both)]
 

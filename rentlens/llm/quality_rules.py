@@ -19,8 +19,9 @@ WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
-# A line of prose ends with one of these marks, perhaps followed by closing ones.
-SENTENCE_END = r"""[.!?:;…。！？][\s"'”’»)\]]*$"""
+# A line of prose ends with one of these marks, perhaps followed by closing ones:
+# Latin, Greek and Armenian, Arabic, Indic, Ethiopic, Burmese, Khmer, Tibetan, East Asian.
+SENTENCE_END = r"""[.!?:;…‼⁇⁈⁉։՜՞؟۔؛।॥።፧፨၊။។៕།。！？．｡：；][\s"'”’»)\]」』]*$"""
 MENU_MARKS = ("|", "»", "›", "→", "•", " > ", " / ")
 STRAY_MARKS = SYMBOLS + "{}=~^"
 SHOUTS = ("!!", "??")
@@ -102,7 +103,8 @@ def clean_lines(docs: DataFrame, text: str = "text", min_words: int = 10,
     ``clean_text`` to every row of ``docs``.
 
     All rows return, with their other columns; columns of these names are
-    replaced.  Null, empty and blank texts have no words and are not kept.
+    replaced.  Null, empty and blank texts have no words and are not kept.  Lines may
+    end in the marks of any script, such as the danda of Hindi.
     Repeated rows are judged alike.
     """
     source = F.coalesce(F.col(f"`{text}`"), F.lit(""))

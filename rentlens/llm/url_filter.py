@@ -55,7 +55,8 @@ def filter_captures(captures: DataFrame, events: DataFrame, url: str = "url", fe
 
     Where several entries hold, the longest pattern is named, of equally long
     ones the first in alphabetical order.  A capture without address or day, or
-    with an address that has no host, is not blocked.
+    with an address that has no host, is not blocked.  All other columns stay as they
+    are; columns that have the names of the three new ones are replaced.
     """
     intervals = validity_intervals(events)
     depth = intervals.agg(F.max(F.size(F.split("pattern", "/"))) - 1).first()[0] or 0
@@ -68,7 +69,11 @@ def filter_captures(captures: DataFrame, events: DataFrame, url: str = "url", fe
     held = (keys.join(entries, ["pattern", "period"])
             .where("_day >= valid_from and (valid_to is null or _day < valid_to)")
             .groupBy("_url", "_day")
-            .agg(F.min(F.struct((-F.length("pattern")).alias("order"), "pattern", "valid_from")).alias("hit")))
-    return (captures.join(held, (F.col(url) == F.col("_url")) & (F.col(fetched_on) == F.col("_day")), "left")
-            .select(captures["*"], F.col("hit").isNotNull().alias("blocked"), F.col("hit.pattern").alias("blocked_by"),
-                    F.col("hit.valid_from").alias("blocked_since")))
+            .agg(F.min(F.struct((-F.length("pattern")).alias("order"), "pattern", "valid_from")).alias("entry"))
+            .select(F.struct(F.col("_url").alias("url"), F.col("_day").alias("day")).alias("capture"), "entry"))
+    # One struct on each side, so that no column of the captures can clash.
+    rows = captures.select(F.struct("*").alias("row"))
+    same = (F.col(f"row.`{url}`") == F.col("capture.url")) & (F.col(f"row.`{fetched_on}`") == F.col("capture.day"))
+    others = [F.col(f"row.`{c}`") for c in captures.columns if c not in ("blocked", "blocked_by", "blocked_since")]
+    return rows.join(held, same, "left").select(
+        *others, F.col("entry").isNotNull().alias("blocked"), F.col("entry.pattern").alias("blocked_by"), F.col("entry.valid_from").alias("blocked_since"))

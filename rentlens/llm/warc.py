@@ -127,6 +127,33 @@ class _Member:
         return self.end
 
 
+class _PlainRecord:
+    """A record of an archive that is not compressed, read as far as asked for."""
+
+    def __init__(self, file, start: int):
+        self.file, self.start = file, start
+        file.seek(start)
+        self.plain = file.read(HEAD_BYTES)
+        self.empty = not self.plain
+
+    def take(self, size: int) -> bytes:
+        """The first ``size`` bytes from the record's start; fewer at the end of the file."""
+        if len(self.plain) < size:
+            self.plain += self.file.read(size - len(self.plain))
+        return self.plain[:size]
+
+    until_blank = _Member.until_blank
+
+    def next_start(self) -> int:
+        head_end = self.until_blank()
+        return self.start + head_end + int(_headers(self.plain[:head_end]).get("content-length", 0)) + len(b"\r\n\r\n")
+
+
+def _record_at(file, start: int) -> _Member | _PlainRecord:
+    file.seek(start)
+    return (_Member if file.read(2) == b"\x1f\x8b" else _PlainRecord)(file, start)
+
+
 @dataclass
 class WrittenFiles(WriterCommitMessage):
     names: list[str]
@@ -211,7 +238,7 @@ class WarcReader(DataSourceReader):
             return
         with _open(self.path)[0].open_input_file(partition.path) as file:
             start = 0
-            while not (member := _Member(file, start)).empty:
+            while not (member := _record_at(file, start)).empty:
                 head_end = member.until_blank()
                 head = _headers(member.plain[:head_end])
                 row = {column: head.get(name) for column, name in HEADERS.items()}
@@ -221,7 +248,7 @@ class WarcReader(DataSourceReader):
                     yield tuple(row[c] for c in self.columns)
                 start = member.next_start()
 
-    def _fill(self, row: dict, head: dict[str, str], member: _Member, head_end: int) -> None:
+    def _fill(self, row: dict, head: dict[str, str], member: _Member | _PlainRecord, head_end: int) -> None:
         """Add what stands behind the record's own header, as far as it is wanted."""
         body_end, at = head_end + int(head.get("content-length", 0)), head_end
         size = None

@@ -138,6 +138,13 @@ def test_archives_of_other_writers(spark, tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(record % i) for i in range(3)))
     rows = warc.read_warc(spark, str(tmp_path)).collect()
     assert [r.record_id for r in rows] == ["<urn:x:0>", "<urn:x:1>", "<urn:x:2>"] and all(bytes(r.payload) == b"hello" for r in rows)
+    # The same archive without compression, with a record longer than one read.
+    long = record.replace(b"Length: 5", b"Length: 300000").replace(b"hello", b"h" * 300_000) % 3
+    (tmp_path / "a.warc.gz").rename(tmp_path / "packed")
+    (tmp_path / "b.warc").write_bytes(record % 0 + long + record % 4)
+    rows = warc.read_warc(spark, str(tmp_path)).collect()
+    assert [(r.record_id, len(r.payload)) for r in rows] == [("<urn:x:0>", 5), ("<urn:x:3>", 300_000), ("<urn:x:4>", 5)]
+    assert [r.record_id for r in warc.read_warc(spark, str(tmp_path), ["record_id"]).collect()] == [r.record_id for r in rows]
 
 
 def test_urls_are_judged_by_the_list_of_their_day(spark):
@@ -155,3 +162,7 @@ def test_urls_are_judged_by_the_list_of_their_day(spark):
     found = {r.page_id: r.blocked_by for r in url_filter.filter_captures(captures.union(captures), events).collect()}
     assert [found[i] for i in range(len(cases))] == [c[2] for c in cases]
     assert url_filter.filter_captures(captures, events.limit(0)).where("blocked").count() == 0
+    clashing = captures.selectExpr("*", "1 as hit", "'old' as blocked", "2 as entry", "3 as pattern", "4 as _url", "5 as row")
+    judged = url_filter.filter_captures(clashing, events)
+    assert judged.columns == ["page_id", "url", "fetched_on", "hit", "entry", "pattern", "_url", "row", "blocked", "blocked_by", "blocked_since"]
+    assert {r.page_id: r.blocked_by for r in judged.collect()} == found
