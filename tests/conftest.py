@@ -8,7 +8,7 @@ from rentlens.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="rentlens-tests", shuffle_partitions=4)
+    session = build_session("local[4]", app_name="rentlens-tests", shuffle_partitions=4, extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rentlens-test-ckpt-"))

@@ -21,7 +21,9 @@ def inputs(spark, small_dir):
 
 @pytest.fixture(scope="module")
 def L(inputs):
-    return silver.listings_after_loads(inputs).cache()
+    listings = silver.listings_after_loads(inputs).cache()
+    yield listings
+    listings.unpersist()
 
 
 @pytest.fixture(scope="module")
@@ -192,7 +194,7 @@ def test_price_model_beats_medians_on_held_out_rows(L, inputs):
 
 
 def test_booked_out_classifier_ranks_held_out_rows(spark, data_root):
-    listings = silver.listings_after_loads(read_inputs(spark, os.path.join(data_root, "sf0.01"))).cache()
+    listings = silver.listings_after_loads(read_inputs(spark, os.path.join(data_root, "sf0.01")))
     prob = models.booked_out_classifier(listings)
     labels = models.booked_out_labels(listings).withColumn("label", F.col("label").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(
