@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from rentlens.llm.shared import store, sums, text_bytes, text_slices
 
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links"]
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 CHUNK = 20_000
 
 
