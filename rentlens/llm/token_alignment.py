@@ -17,6 +17,7 @@ of a block of texts is encoded and linked once.
 from __future__ import annotations
 
 import hashlib
+import os
 from itertools import chain
 
 import numpy as np
@@ -30,7 +31,7 @@ from rentlens.llm.shared import store, sums, text_bytes, text_slices
 
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links"]
 BLOCK_BYTES = 3 << 20
-CHUNK = 20_000
+CHUNK = 4_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -189,6 +190,8 @@ def link_blocks(docs: DataFrame, a_path: str, b_path: str, text: str, key: str)
              **{c: pa.int64() for c in COLUMNS}, "groups_sha256": pa.string(), "words": pa.binary(), "links": pa.binary()}
 
     def link(batches):
+        # A task has one core; threads of its own would take memory and other tasks' time.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         a, b = ByteLevel(a_path), Pieces(b_path)
         block = TaskContext.get().partitionId() << 32
         for batch in text_slices(batches, text, BLOCK_BYTES):
