@@ -10,6 +10,7 @@ from rentlens.schemas import PRICE_TYPE, REVENUE_TYPE
 
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+MONEY_TEXT = r"\A\$([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?\z"
 
 
 def col(c: str | Column) -> Column:
@@ -48,6 +49,13 @@ def bad_decimal_text(c: str | Column) -> Column:
     return c.isNotNull() & (~c.rlike(DECIMAL_TEXT) | c.try_cast(PRICE_TYPE).isNull())
 
 
+def plain_price(c: str | Column) -> Column:
+    """Prices such as '$1,234.50' without currency sign, separators and outer spaces;
+    all other texts as they are."""
+    text = F.trim(col(c))
+    return F.when(text.rlike(MONEY_TEXT), F.regexp_replace(text, "[$,]", "")).otherwise(col(c))
+
+
 def to_int(c: str | Column) -> Column:
     return F.trim(col(c)).try_cast("int")
 

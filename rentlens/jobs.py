@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rentlens import DEFAULT_AS_OF
 from rentlens.operators import scd2
 from rentlens.plans import analytics, areas, gold, histories, marts, models, quality, reports, silver
-from rentlens.plans.warehouse import HISTORY, LISTINGS, MART_VIEWS, QUARANTINE, Warehouse
+from rentlens.plans.warehouse import HISTORY, LISTINGS, MART_VIEWS, Warehouse
 from rentlens.session import checkpoint_root, scratch_folder, stored
 from rentlens.sources.raw import RawInputs, read_inputs
 from rentlens.sources.store import TableChanged
@@ -120,7 +120,15 @@ def listings_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def listings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid raw rows of both loads, from the quarantine table."""
     wh, _ = _loaded(spark, data_dir, "quarantine")
-    return wh.table(QUARANTINE)
+    return wh.quarantined()
+
+
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both loads, then the quarantined rows whose only fault was a price written with a
+    currency sign or thousands separators; the stored table, read back."""
+    wh, _ = _loaded(spark, data_dir, "quarantine-recovery")
+    wh.recover_quarantined(["load-1", "load-2"])
+    return wh.listings()
 
 
 def listings_upsert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -548,6 +556,23 @@ def mortgage_cover_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
                                         silver.census_g02_clean(inputs.census_g02_raw))
 
 
+def _area_report(spark: SparkSession, data_dir: str, report) -> DataFrame:
+    inputs, L = _with_listings(spark, data_dir)
+    return report(stored(L, "listings"), inputs.lga_suburb, inputs.lga_code)
+
+
+def listing_home_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _area_report(spark, data_dir, areas.listing_home_area)
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _area_report(spark, data_dir, areas.revenue_change_drivers)
+
+
+def best_listing_type_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _area_report(spark, data_dir, areas.best_listing_type_by_area)
+
+
 def revenue_census_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, L = _with_listings(spark, data_dir)
     return areas.revenue_census_correlation(stored(L, "listings"), inputs.lga_suburb, inputs.lga_code,

@@ -26,6 +26,20 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     return kept.unionByName(batch.select(*stored.columns))
 
 
+def merge_loads(rows: DataFrame, keys: list[str], load_col: str, loads: list[str]) -> DataFrame:
+    """What would remain of rows from several loads, had they been upserted one after
+    the other: for each key, the rows of its latest load.
+
+    ``loads`` goes from the oldest to the newest; a row of any other load is an error.
+    Rows with a NULL key part all stay.
+    """
+    age = F.array_position(F.array(*map(F.lit, loads)), F.col(load_col))
+    unlisted = F.raise_error(F.concat(F.lit("row of an unlisted load: "), F.coalesce(load_col, F.lit("none"))))
+    aged = rows.withColumn("_age", F.when(age > 0, age).otherwise(unlisted.cast("bigint")))
+    latest = aged.dropna(subset=keys).groupBy(*keys).agg(F.max("_age").alias("_latest"))
+    return aged.join(latest, keys, "left").where(F.coalesce(F.col("_age") == F.col("_latest"), F.lit(True))).select(*rows.columns)
+
+
 def upsert_from_other_loads(stored: DataFrame, batch: DataFrame, keys: list[str],
                             load_col: str, load_id: str) -> DataFrame:
     """Upsert in which a batch only replaces rows delivered by other loads.

@@ -7,11 +7,13 @@ areas can therefore exceed the region's total.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.functions.columns import is_active, mean_of, month_index, safe_ratio
-from rentlens.plans import marts
+from rentlens.functions.columns import estimated_stays, is_active, mean_of, month_index, normalize_name, safe_ratio
+from rentlens.plans import gold, marts, silver
 from rentlens.plans.analytics import active_revenue, dated, from_month_index
 from rentlens.schemas import REVENUE_TYPE
 
@@ -29,6 +31,75 @@ def by_code(census: DataFrame) -> DataFrame:
     return census.withColumn("_code", F.trim("lga_code")).drop("lga_code")
 
 
+def listing_home_area(listings: DataFrame, lga_suburb: DataFrame, lga_code: DataFrame) -> DataFrame:
+    """One area for each listing: the one that most of its scrape dates name.
+
+    A neighbourhood names the areas of the suburb, or else the area of that name, as
+    some hosts type the area.  So a listing whose neighbourhood is missing or mistyped
+    on some scrapes keeps its area.  Ties go to the smallest code.
+    """
+    suburbs = gold.area_codes(lga_suburb, lga_code).select(F.col("_suburb").alias("_name"), "lga_code").distinct()
+    areas = silver.lga_code_clean(lga_code).select(F.col("lga_name").alias("_name"), "lga_code").distinct()
+    names = suburbs.union(areas.join(suburbs, "_name", "left_anti"))
+    seen = (listings.where(F.col("listing_id").isNotNull())
+            .select("listing_id", "scraped_date", normalize_name("listing_neighbourhood").alias("_name")).distinct())
+    votes = (seen.join(names, "_name").select("listing_id", "scraped_date", "lga_code").distinct()
+             .groupBy("listing_id", "lga_code").agg(F.count("*").alias("votes")))
+    named = votes.groupBy("listing_id").agg(F.min(F.struct((-F.col("votes")).alias("less"), "lga_code")).alias("best"), F.count("*").alias("areas"))
+    dates = seen.select("listing_id", "scraped_date").distinct().groupBy("listing_id").agg(F.count("*").alias("dates"))
+    none = F.lit(0).cast("bigint")
+    return dates.join(named, "listing_id", "left").select(
+        "listing_id", "best.lga_code", F.coalesce(-F.col("best.less"), none).alias("votes"), "dates", F.coalesce("areas", none).alias("areas"))
+
+
+def revenue_change_drivers(listings: DataFrame, lga_suburb: DataFrame, lga_code: DataFrame) -> DataFrame:
+    """What changed each area's revenue against the month before: listings that became
+    active or stopped being so, prices, and booked nights.  The four effects add up to
+    the whole change.
+
+    A listing counts with its latest active row of a month.  Where both price and nights
+    changed, each effect is taken at the mean of the other's two values.
+    """
+    active = dated(listings).where(F.col("listing_id").isNotNull() & F.col("price").isNotNull() & is_active())
+    latest = F.max(F.struct("scraped_date", "price", estimated_stays().alias("nights")))
+    monthly = active.groupBy("listing_id", month_index().alias("_m")).agg(latest.alias("new"))
+    homes = listing_home_area(listings, lga_suburb, lga_code).select("listing_id", F.coalesce("lga_code", F.lit("Unknown")).alias("lga_code"))
+    # Each month of a listing is the new side of one comparison and the old side of the next.
+    none = F.lit(None).cast(monthly.schema["new"].dataType)
+    sides = monthly.select("listing_id", "_m", "new", none.alias("old")).union(
+        monthly.select("listing_id", F.col("_m") + 1, none, F.col("new")))
+    compared = sides.groupBy("listing_id", "_m").agg(F.max("new").alias("new"), F.max("old").alias("old")).join(homes, "listing_id")
+    months = active.agg(F.min(month_index()).alias("first"), F.max(month_index()).alias("last"))
+    (p0, n0), (p1, n1) = ((F.col(f"{side}.price"), F.col(f"{side}.nights")) for side in ("old", "new"))
+    half = F.lit(Decimal("0.5"))
+
+    def total(value: F.Column, digits: int = 2) -> F.Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast(f"decimal(38,{digits})")
+    return (compared.join(F.broadcast(months), (F.col("_m") > F.col("first")) & (F.col("_m") <= F.col("last")))  # one row
+            .groupBy("lga_code", "_m").agg(
+                total(n0 * p0).alias("previous_revenue"), total(n1 * p1).alias("revenue"),
+                total(F.when(F.col("old").isNull(), n1 * p1)).alias("started_effect"),
+                total(F.when(F.col("new").isNull(), -n0 * p0)).alias("stopped_effect"),
+                total((p1 - p0) * (n0 + n1) * half, 3).alias("price_effect"),
+                total((n1 - n0) * (p0 + p1) * half, 3).alias("stays_effect"))
+            .select("lga_code", *from_month_index("_m"), "previous_revenue", "revenue",
+                    "started_effect", "stopped_effect", "price_effect", "stays_effect"))
+
+
+def best_listing_type_by_area(listings: DataFrame, lga_suburb: DataFrame, lga_code: DataFrame) -> DataFrame:
+    """The kind of listing with the most booked nights in each area over the last twelve
+    months, all of them if several tie, and what a listing of that kind earns."""
+    kind = [F.coalesce("property_type", F.lit("Unknown")).alias("property_type"), F.coalesce("room_type", F.lit("Unknown")).alias("room_type"),
+            F.coalesce("accommodates", F.lit(0)).alias("accommodates")]
+    rows = marts.with_areas(last_twelve_months(listings).where(is_active()), lga_suburb, lga_code, "lga_code", unknown=False)
+    kinds = rows.groupBy(F.col("_area").alias("lga_code"), *kind).agg(
+        F.sum(estimated_stays()).alias("stays"), safe_ratio(F.sum(active_revenue()), F.count("*")).alias("revenue_per_listing"))
+    area = Window.partitionBy("lga_code")  # one row for each kind
+    return (kinds.withColumn("_most", F.max("stays").over(area)).withColumn("_all", F.sum("stays").over(area)).where("stays = _most")
+            .select("lga_code", "property_type", "room_type", "accommodates", "stays",
+                    safe_ratio(F.col("stays"), F.col("_all"), 100.0).alias("stays_share_pct"), "revenue_per_listing"))
+
+
 def area_price_index(listings: DataFrame, lga_suburb: DataFrame, lga_code: DataFrame) -> DataFrame:
     """Price index of each area, chained from 100 in the region's first month.
 

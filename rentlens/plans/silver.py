@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rentlens import schemas
 from rentlens.functions.columns import (
-    bad_decimal_text, bad_integer_text, decode_flag, normalize_name, surrogate_key,
+    bad_decimal_text, bad_integer_text, decode_flag, normalize_name, plain_price, surrogate_key,
     to_decimal, to_int,
 )
 from rentlens.operators.upsert import upsert
@@ -30,8 +30,9 @@ def invalid_columns(raw: DataFrame) -> F.Column:
     return F.concat_ws(",", *parts)
 
 
-def typed_listings(raw: DataFrame) -> DataFrame:
-    """Decode flags and cast numeric text of rows known to be valid."""
+def typed_listings(raw: DataFrame, *others: str) -> DataFrame:
+    """Decode flags and cast numeric text of rows known to be valid; ``others`` are
+    further columns to keep."""
     cols = []
     for name in schemas.LISTING_COLUMNS:
         if name in schemas.FLAG_COLUMNS:
@@ -42,7 +43,7 @@ def typed_listings(raw: DataFrame) -> DataFrame:
             cols.append(to_decimal(name).alias(name))
         else:
             cols.append(F.col(name))
-    return raw.select(*cols)
+    return raw.select(*cols, *others)
 
 
 def with_validation(raw: DataFrame) -> DataFrame:
@@ -56,8 +57,9 @@ def listings_clean(raw: DataFrame) -> DataFrame:
     return typed_listings(checked.where(F.col("_bad") == F.lit("")))
 
 
-def quarantine_rows(raw: DataFrame, load: int) -> DataFrame:
-    """Raw rows failing validation, once per occurrence."""
+def quarantine_rows(raw: DataFrame, load: int, whole: bool = False) -> DataFrame:
+    """Raw rows failing validation, once per occurrence; if ``whole``, with all their
+    columns as ``raw``."""
     checked = raw if "_bad" in raw.columns else with_validation(raw)
     return (checked.where(F.col("_bad") != F.lit(""))
             .select(F.lit(load).cast("int").alias("load"),
@@ -65,7 +67,15 @@ def quarantine_rows(raw: DataFrame, load: int) -> DataFrame:
                     F.col("_bad").alias("bad_columns"),
                     F.col("price").alias("raw_price"),
                     F.col("accommodates").alias("raw_accommodates"),
-                    F.col("availability_30").alias("raw_availability_30")))
+                    F.col("availability_30").alias("raw_availability_30"),
+                    *([F.struct(*schemas.LISTING_COLUMNS).alias("raw")] if whole else [])))
+
+
+def recheck_prices(quarantined: DataFrame) -> DataFrame:
+    """Validate whole quarantined rows again, now accepting currency signs and thousands
+    separators in prices.  ``held`` is the row as it was quarantined."""
+    rows = quarantined.select(F.struct("*").alias("held"), "raw.*", "load_id", "part")
+    return with_validation(rows.withColumn("price", plain_price("price")))
 
 
 def listings_quarantine(inputs: RawInputs) -> DataFrame:

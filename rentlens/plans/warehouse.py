@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rentlens import DEFAULT_AS_OF, schemas
 from rentlens.operators import scd2
-from rentlens.operators.upsert import upsert, upsert_from_other_loads
+from rentlens.operators.upsert import merge_loads, upsert, upsert_from_other_loads
 from rentlens.plans import gold, marts, reports, silver
 from rentlens.session import stored
 from rentlens.sources.raw import RawInputs
@@ -66,9 +66,42 @@ class Warehouse:
         """The stored listings table L (22 columns)."""
         return self.store.read(LISTINGS, parts=months).select(*schemas.LISTING_COLUMNS)
 
-    def quarantine(self, checked: DataFrame, load_no: int, part: str) -> None:
-        self.store.replace_parts(QUARANTINE, silver.quarantine_rows(checked, load_no), F.lit(part), [part],
-                                 cluster_by=["listing_id", "scraped_date"])
+    def quarantine(self, checked: DataFrame, load_no: int, part: str, load_id: str | None = None) -> None:
+        """Store the invalid rows of a load, or of the ``part`` of it that has arrived."""
+        rows = silver.quarantine_rows(checked, load_no, whole=True).select(
+            "*", F.lit(load_id or part).alias(LOAD_COLUMN), F.lit(part).alias("part"))
+        self.store.replace_parts(QUARANTINE, rows, F.col("part"), [part], cluster_by=["listing_id", "scraped_date"])
+
+    def quarantined(self) -> DataFrame:
+        """Load, key, failing columns and raw values of all rows in quarantine."""
+        return self.table(QUARANTINE).drop("raw", LOAD_COLUMN, "part")
+
+    def recover_quarantined(self, loads: list[str]) -> bool:
+        """Move quarantined rows that are valid once prices may have a currency sign and
+        thousands separators to the listings table, as if their loads had brought them.
+
+        ``loads`` names all loads from the oldest to the newest: a recovered row replaces
+        rows of earlier loads only, and gives way to those of later ones.  The listings
+        are published first, with a note of the parts of the quarantine that they took
+        in, so a recovery that stops in between can be run again.  Returns False if there
+        is nothing to recover.
+        """
+        base, held = self.store.manifest(LISTINGS), self.store.manifest(QUARANTINE)
+        notes = {part: f"recovered:{folder}" for part, folder in held["parts"].items()}
+        waiting = [part for part, note in notes.items() if note not in base["applied"]]
+        checked = stored(silver.recheck_prices(self.store.read(QUARANTINE, version=held)), "rechecked")
+        valid = checked.where(F.col("_bad") == "")
+        if valid.isEmpty():
+            return False
+        recovered = silver.typed_listings(valid.where(F.col("part").isin(waiting)), LOAD_COLUMN)
+        months = distinct_values(recovered, month_key())
+        if months:
+            rows = self.store.read(LISTINGS, parts=months, version=base).unionByName(recovered)
+            self.store.replace_parts(LISTINGS, merge_loads(rows, schemas.LISTING_KEY, LOAD_COLUMN, loads), month_key(), months,
+                                     applied=[notes[part] for part in waiting], cluster_by=["listing_id"], base=base)
+        left = checked.where(F.col("_bad") != "").select("held.*", "_bad").withColumn("bad_columns", F.col("_bad")).drop("_bad")
+        self.store.replace_parts(QUARANTINE, left, F.col("part"), list(notes), cluster_by=["listing_id", "scraped_date"], base=held)
+        return True
 
     def load_listings(self, raw: DataFrame, load_no: int, load_id: str | None = None) -> bool:
         """Validate a raw load, quarantine its invalid rows and upsert the rest

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens import schemas
+from rentlens.sources.fs import FileSystem
 from rentlens.sources.raw import conform
 from rentlens.sources.store import TableStore
 
@@ -13,15 +16,21 @@ RAW_LISTINGS = "raw/listings"
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the comma-separated files under ``path``, typed as declared.
+    """The rows of the comma-separated files in the folder ``path``, typed as declared.
 
-    Columns are found by header name, whatever their order and letter case.  Quoted
-    values may hold separators, line breaks and doubled quotes; ``""`` is an empty
-    text, nothing at all is null.  Reading fails if the files' headers differ.
+    Columns are found by header name, whatever their order and letter case, which may
+    differ between files.  Quoted values may hold separators, line breaks and doubled
+    quotes; ``""`` is an empty text, nothing at all is null.
     """
-    # By default an empty text reads as null too; a lone NUL character stands for null instead.
-    text = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False, nullValue="\0")
-    return conform(text, schemas.LISTINGS_RAW)
+    def read(files: str | list[str]) -> DataFrame:
+        # By default an empty text reads as null too; a lone NUL character stands for null instead.
+        return spark.read.csv(files, header=True, multiLine=True, escape='"', enforceSchema=False, nullValue="\0")
+
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for name in FileSystem(spark).list_names(path):
+        if not name.startswith(("_", ".")):
+            by_header.setdefault(tuple(read(f"{path}/{name}").columns), []).append(f"{path}/{name}")
+    return reduce(DataFrame.unionByName, [conform(read(files), schemas.LISTINGS_RAW) for files in by_header.values()])
 
 
 def load_deliveries(store: TableStore, deliveries: dict[str, tuple[int, str]]) -> list[str]:

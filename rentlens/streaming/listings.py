@@ -44,7 +44,7 @@ def stream_upsert(wh: Warehouse, source: str, stream_id: str = "stream-increment
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            wh.quarantine(batch, load_no, f"{stream_id}-{epoch}")
+            wh.quarantine(batch, load_no, f"{stream_id}-{epoch}", stream_id)
             wh.apply_stream_batch(silver.listings_clean(batch), stream_id, epoch)
         finally:
             batch.unpersist()

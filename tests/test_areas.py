@@ -92,3 +92,31 @@ def test_key_tests_count_values_and_rows(spark):
         "unique": ("id,part", 1, False), "not_null": ("id,part", 3, False)}
     assert {r.key_columns: r.failures for r in quality.reference_tests(table, "t", ["id", "part"]).collect()} == {"id": 2, "part": 1}
     assert all(r.passed and r.failures == 0 for r in quality.key_tests(table.limit(0), "t", ["id"]).collect())
+
+
+def test_home_area_by_most_dates(spark, lookup):
+    L = listings(spark, (1, 1, "2024-01-05", " X ", 1, 5), (1, 1, "2024-01-05", "x", 1, 5), (1, 1, "2024-02-05", "y", 1, 5), (1, 1, None, "y", 1, 5),
+                 (2, 1, "2024-01-05", "both", 1, 5), (3, 1, "2024-01-05", " b", 1, 5), (4, 1, "2024-01-05", "nowhere", 1, 5), (4, 1, None, None, 1, 5),
+                 (None, 1, "2024-01-05", "x", 1, 5))
+    found = {tuple(r) for r in areas.listing_home_area(L, *lookup).collect()}
+    assert found == {(1, "2", 2, 3, 2), (2, "1", 1, 1, 2), (3, "2", 1, 1, 1), (4, None, 0, 2, 0)}
+
+
+def test_revenue_change_is_explained_in_full(spark, lookup):
+    L = listings(spark, (1, 1, "2024-01-05", "x", 100, 20), (1, 1, "2024-01-04", "x", 900, 1),  # only the later row counts
+                 (1, 1, "2024-02-05", "x", 110, 15), (2, 1, "2024-01-05", "x", 50, 10), (3, 1, "2024-02-05", "x", 70, 29),
+                 (4, 1, "2024-04-05", None, 10, 20), (5, 1, "2024-04-05", "x", None, 5), (6, 1, "2024-04-05", "x", 10, 0))
+    rows = {(r.lga_code, r.month): tuple(map(float, r[3:])) for r in areas.revenue_change_drivers(L, *lookup).collect()}
+    assert rows == {("1", 2): (2000, 1720, 70, -1000, 125, 525), ("1", 3): (1720, 0, 0, -1720, 0, 0), ("Unknown", 4): (0, 100, 100, 0, 0, 0)}
+    assert all(new - old == pytest.approx(sum(effects)) for old, new, *effects in rows.values())
+
+
+def test_most_booked_kinds_of_an_area(spark, lookup):
+    rows = [("x", "House", 2, 20, 100), ("x", "House", 2, 25, None), ("x", None, None, 15, 10), ("x", "Flat", 2, 29, 10),
+            ("both", "Boat", 1, 28, None), ("x", "Tent", 1, 0, 10), (None, "Tent", 1, 1, 10)]
+    L = spark.createDataFrame([(d("2024-01-05"), n, t, "Private room", a, free, p) for n, t, a, free, p in rows],
+                              "scraped_date date, listing_neighbourhood string, property_type string, room_type string, accommodates int, "
+                              "availability_30 int, price int")
+    found = {(r.lga_code, r.property_type): tuple(r[3:]) for r in areas.best_listing_type_by_area(L, *lookup).collect()}
+    share = pytest.approx(100 * 15 / 33)
+    assert found == {("1", "House"): (2, 15, share, 500), ("1", "Unknown"): (0, 15, share, 150), ("2", "Boat"): (1, 2, 100, None)}

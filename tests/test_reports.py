@@ -166,10 +166,9 @@ def test_delivered_values_arrive_unchanged_and_once(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     first = {"a": (1, str(tmp_path / "a"))}
     assert load_deliveries(store, first) == ["a"] and load_deliveries(store, first) == []
-    with pytest.raises(Exception, match="(?i)header|FAILED_READ_FILE"):
-        load_deliveries(store, {**first, "b": (2, str(tmp_path / "b"))})
+    assert load_deliveries(store, {**first, "b": (2, str(tmp_path / "b"))}) == ["b"]  # its files order their columns differently
     rows = sorted((r.load, r.listing_id, r.host_name, r.price) for r in store.read(RAW_LISTINGS).collect())
-    assert rows == [(1, 1, 'a "b", c\r\nd\\', None), (1, 2, " é ", ""), (1, 2, " é ", "")]
+    assert rows == [(1, 1, 'a "b", c\r\nd\\', None), (1, 2, " é ", ""), (1, 2, " é ", ""), (2, 3, None, "$1"), (2, 3, None, "$1")]
 
 
 # ---------------------------------------------------------------- models
