@@ -24,11 +24,25 @@ def test_exact_copies(spark):
     assert exact_dedup.find_copies(table(spark, [])).count() == 0
 
 
-def test_directory_doubles_until_buckets_fit(spark):
-    keys = spark.range(1000).selectExpr("xxhash64(id) as key")
-    assert exact_dedup.directory_depth(keys, 10_000) == 0
-    assert exact_dedup.directory_depth(keys, 20) >= 4
-    assert exact_dedup.directory_depth(keys.selectExpr("7L as key"), 20) == 0
+def test_only_overfull_buckets_split(spark):
+    # Ten hashes begin with the bits 001, two with 01 and three with 1.
+    keys = [(1 << 61) + (i << 57) for i in range(10)] + [(1 << 62) + i for i in range(2)] + [i - (1 << 63) for i in range(3)]
+    buckets = exact_dedup.build_buckets(spark.createDataFrame([(k,) for k in keys], "key long"), capacity=8)
+    assert sorted(map(tuple, buckets.collect())) == [(1, 1), (2, 1), (3, 0), (4, 2), (4, 3)]
+    directory, depth = exact_dedup.build_directory(buckets)
+    assert depth == 4
+    assert [r.bucket for r in directory.orderBy("slot").collect()] == [0, 0, 2, 3, 4, 4, 4, 4] + [8] * 8
+    # Without an overfull bucket there is one slot for all.
+    for rows in ([(5,)], []):
+        directory, depth = exact_dedup.build_directory(exact_dedup.build_buckets(spark.createDataFrame(rows, "key long"), capacity=1))
+        assert depth == 0 and [tuple(r) for r in directory.collect()] == [(0, 0)]
+
+
+def test_copies_on_several_pages(spark):
+    texts = ["same Text"] * 50 + [f"text {i}" for i in range(40)] + ["text 7"] * 3
+    rows = {r.doc_id: r for r in exact_dedup.find_copies(table(spark, texts).repartition(3), capacity=4).collect()}
+    last = {t: i for i, t in enumerate(texts)}
+    assert {i: (r.keep_id, r.group_size) for i, r in rows.items()} == {i: (last[t], texts.count(t)) for i, t in enumerate(texts)}
 
 
 def test_near_copies_join_the_group_of_their_original(spark):
