@@ -32,6 +32,7 @@ from rentlens.llm.shared import store, sums, text_bytes, text_slices
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links"]
 BLOCK_BYTES = 3 << 20
 CHUNK = 4_000
+JOINED = 50
 
 
 def byte_letters() -> dict[str, int]:
@@ -63,8 +64,21 @@ class ByteLevel:
         self.bytes = pa.array([bytes(letters.get(c, 63) for c in name) for name in names], pa.binary())
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = self.encoder.encode_batch(words, add_special_tokens=False)
-        return flat([e.ids for e in found], [e.offsets for e in found])
+        """Words are joined to lines, which takes less time than to encode each by itself.
+        One that may end in white space ends its line, as a token could reach beyond it."""
+        lines, line = [], []
+        for word in words:
+            line.append(word)
+            if len(line) == JOINED or word[-1] == " " or not word[-1].isprintable():
+                lines.append("".join(line))
+                line = []
+        lines.append("".join(line))
+        found = self.encoder.encode_batch(lines, add_special_tokens=False)
+        sizes, ids, spans = flat([e.ids for e in found], [e.offsets for e in found])
+        line_starts, word_starts = (np.cumsum([0, *map(len, texts)]) for texts in (lines, words))
+        spans += np.repeat(line_starts[:-1], sizes)[:, None]
+        word = np.searchsorted(word_starts, spans[:, 0], side="right") - 1
+        return np.bincount(word, minlength=len(words)), ids, spans - word_starts[word][:, None]
 
 
 class Pieces:
