@@ -35,6 +35,17 @@ def test_price_model_takes_any_number_of_categories(spark):
     assert found.where("listing_id is null").count() == sum(r[1].month == 6 and r[0] is None for r in rows)
 
 
+def test_price_model_learns_from_free_and_negative_prices(spark):
+    fields = ("listing_id long, scraped_date date, price decimal(10,2), room_type string, property_type string, listing_neighbourhood string, "
+              "accommodates int, number_of_reviews int, review_scores_rating int")
+    rows = [(i // 2, dt.date(2024, 5 + i % 2, 3), Decimal((0, -40, 80)[i // 2 % 3]), "Private room", "Flat", None, i // 2 % 3, 1, 90) for i in range(300)]
+    suburbs = spark.createDataFrame([], "lga_name string, suburb_name string")
+    codes = spark.createDataFrame([], "lga_code string, lga_name string")
+    found = models.nightly_price_model(spark.createDataFrame(rows, fields), suburbs, codes).collect()
+    assert len(found) == 150
+    assert all(abs(r.predicted_price - (0, -40, 80)[r.listing_id % 3]) < 8 for r in found)
+
+
 def test_price_change_of_exactly_one_half_is_no_alert(spark):
     rows = spark.createDataFrame([(1, dt.date(2024, 1, 1), Decimal("50.08")), (1, dt.date(2024, 2, 1), Decimal("75.12")),
                                   (1, dt.date(2024, 3, 1), Decimal("112.69"))], "listing_id long, scraped_date date, price decimal(10,2)")
