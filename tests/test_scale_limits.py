@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.columns import DECIMAL_TEXT, INTEGER_TEXT
 from rentlens.operators.components import bipartite_components, connected_components
+from rentlens.operators.upsert import upsert, upsert_from_other_loads
 from rentlens.plans import analytics, models
 from rentlens.streaming.listings import daily_prices, price_alerts
 
@@ -62,3 +63,11 @@ def test_host_churn_counts_gaps_and_returns(spark):
     rows = spark.createDataFrame([(h, dt.date(2024, m, 5)) for h, m in seen] + [(None, dt.date(2024, 6, 1))], "host_id long, scraped_date date")
     found = {r.month: tuple(r)[2:] for r in analytics.host_churn_monthly(rows).collect()}
     assert found == {1: (2, 2, 0, 0, 0), 2: (2, 1, 1, 0, 1), 3: (0, 0, 0, 0, 2), 4: (1, 0, 0, 1, 0)}
+
+
+def test_upsert_never_sends_all_keys_to_one_place(spark):
+    old = spark.range(20).select("id", F.lit("old").alias("v"), F.lit("load-1").alias("load_id"))
+    new = spark.range(10, 30).select("id", F.lit("new").alias("v"), F.lit("load-2").alias("load_id"))
+    for merged in (upsert(old, new, ["id"]), upsert_from_other_loads(old, new, ["id"], "load_id", "load-2")):
+        assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
+        assert merged.where("v = 'old'").count() == 10 and merged.count() == 30
