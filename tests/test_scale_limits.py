@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rentlens.functions.columns import DECIMAL_TEXT, INTEGER_TEXT
 from rentlens.operators.components import bipartite_components, connected_components
 from rentlens.operators.upsert import upsert, upsert_from_other_loads
-from rentlens.plans import analytics, models
+from rentlens.plans import analytics, gold, models
+from rentlens.sources.store import TableStore
 from rentlens.streaming.listings import daily_prices, price_alerts
 
 
@@ -71,3 +72,14 @@ def test_upsert_never_sends_all_keys_to_one_place(spark):
     for merged in (upsert(old, new, ["id"]), upsert_from_other_loads(old, new, ["id"], "load_id", "load-2")):
         assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
         assert merged.where("v = 'old'").count() == 10 and merged.count() == 30
+
+
+def test_equal_fact_rows_are_unfolded_after_their_layout(spark, scratch):
+    store = TableStore(spark, scratch)
+    folded = spark.createDataFrame([(m, k, 1000 * m) for m in (1, 2) for k in "cab"], "month int, key string, fact_weight long")
+    store.replace("fact", folded, partition_by=["month"], sort_within=["key"], unfold=gold.unfolded)
+    read = store.read("fact")
+    assert {(r.month, r.key): r["count"] for r in read.groupBy("month", "key").count().collect()} == {(m, k): 1000 * m for m in (1, 2) for k in "abc"}
+    for file in read.inputFiles():
+        keys = [r.key for r in spark.read.parquet(file).collect()]
+        assert keys == sorted(keys)
