@@ -5,12 +5,14 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from rentlens import jobs, schemas
 from rentlens.functions.columns import DECIMAL_TEXT, INTEGER_TEXT
 from rentlens.operators.components import bipartite_components, connected_components
 from rentlens.operators.upsert import upsert, upsert_from_other_loads
 from rentlens.plans import analytics, gold, models
+from rentlens.sources.raw import read_table, table_path
 from rentlens.sources.store import TableStore
-from rentlens.streaming.listings import daily_prices, price_alerts
+from rentlens.streaming.listings import LGA_COUNTS, daily_prices, price_alerts
 
 
 def test_long_chains_are_one_component(spark):
@@ -74,6 +76,17 @@ def test_upsert_never_sends_all_keys_to_one_place(spark):
         assert merged.where("v = 'old'").count() == 10 and merged.count() == 30
 
 
+def test_running_counts_take_all_waiting_files_at_once(spark, scratch, small_dir, monkeypatch):
+    for name, schema in schemas.RAW_TABLES.items():
+        table = read_table(spark, table_path(small_dir, name), schema)
+        (table.repartition(4) if name.startswith("listings") else table).write.parquet(table_path(scratch, name))
+    made, build = [], jobs._warehouse
+    monkeypatch.setattr(jobs, "_warehouse", lambda *args, **kwargs: made.append(build(*args, **kwargs)) or made[-1])
+    found, expected = jobs.stream_lga_monthly_counts(spark, scratch), jobs.stream_lga_monthly_counts(spark, small_dir)
+    assert made[0].store.versions(LGA_COUNTS) == [1]
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_equal_fact_rows_are_unfolded_after_their_layout(spark, scratch):
     store = TableStore(spark, scratch)
     folded = spark.createDataFrame([(m, k, 1000 * m) for m in (1, 2) for k in "cab"], "month int, key string, fact_weight long")
