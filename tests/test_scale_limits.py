@@ -5,12 +5,14 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from helpers import raw_listing
 from rentlens import jobs, schemas
 from rentlens.functions.columns import DECIMAL_TEXT, INTEGER_TEXT
 from rentlens.operators.components import bipartite_components, connected_components
 from rentlens.operators.upsert import upsert, upsert_from_other_loads
 from rentlens.plans import analytics, gold, models
-from rentlens.sources.raw import read_table, table_path
+from rentlens.plans.warehouse import FACT, LISTINGS, Warehouse
+from rentlens.sources.raw import RawInputs, read_table, table_path
 from rentlens.sources.store import TableStore
 from rentlens.streaming.listings import LGA_COUNTS, daily_prices, price_alerts
 
@@ -96,3 +98,18 @@ def test_equal_fact_rows_are_unfolded_after_their_layout(spark, scratch):
     for file in read.inputFiles():
         keys = [r.key for r in spark.read.parquet(file).collect()]
         assert keys == sorted(keys)
+
+
+def test_fact_rows_are_stored_once_and_read_as_often_as_they_occur(spark, scratch):
+    wh, day = Warehouse(spark, scratch, database="folded_fact_test"), dt.date(2024, 3, 5)
+    L = spark.createDataFrame([raw_listing(listing_id=i, scraped_date=day, host_id=i, number_of_reviews=n, host_name=f"{n % 7}")
+                               for i in (1, 2) for n in range(50 * i)], schemas.LISTINGS_CLEAN)
+    wh.store.replace_parts(LISTINGS, L, F.lit("all"), ["all"])
+    wh.rebuild_silver(RawInputs(L, L, *(spark.createDataFrame([], schemas.RAW_TABLES[t]) for t in list(schemas.RAW_TABLES)[2:])))
+    wh.snapshot_hosts("first")
+    wh.rebuild_gold()
+    wh.publish_views()
+    assert wh.store.read(FACT).count() == 150
+    for fact in (wh.fact(), wh.table(FACT), spark.table("folded_fact_test.gold_fact_listings")):
+        assert {r.listing_id: r["count"] for r in fact.groupBy("listing_id").count().collect()} == {1: 50 * 50 * 7, 2: 100 * 100 * 7}
+    assert {r.dataset: r.row_count for r in wh.row_counts().collect()}["fact_listings"] == 87500
