@@ -113,3 +113,9 @@ def test_fact_rows_are_stored_once_and_read_as_often_as_they_occur(spark, scratc
     for fact in (wh.fact(), wh.table(FACT), spark.table("folded_fact_test.gold_fact_listings")):
         assert {r.listing_id: r["count"] for r in fact.groupBy("listing_id").count().collect()} == {1: 50 * 50 * 7, 2: 100 * 100 * 7}
     assert {r.dataset: r.row_count for r in wh.row_counts().collect()}["fact_listings"] == 87500
+
+
+def test_upsert_never_sorts_stored_rows(spark):
+    old = spark.range(20).select("id", F.lit("old").alias("v"), F.lit("load-1").alias("load_id"))
+    for merged in (upsert(old, old, ["id"]), upsert_from_other_loads(old, old, ["id"], "load_id", "load-2")):
+        assert "Sort" not in merged._jdf.queryExecution().executedPlan().toString()
