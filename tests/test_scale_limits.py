@@ -119,3 +119,18 @@ def test_upsert_never_sorts_stored_rows(spark):
     old = spark.range(20).select("id", F.lit("old").alias("v"), F.lit("load-1").alias("load_id"))
     for merged in (upsert(old, old, ["id"]), upsert_from_other_loads(old, old, ["id"], "load_id", "load-2")):
         assert "Sort" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_models_read_the_listings_a_fixed_number_of_times(spark):
+    rows = [raw_listing(listing_id=i, scraped_date=dt.date(2024, m, 5), availability_30=(i + m) % 2, price=Decimal(i), accommodates=i % 5)
+            for i in range(40) for m in (2, 3, 4, 5, 6)]
+    L, reads = spark.createDataFrame(rows, schemas.LISTINGS_CLEAN), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+    for model, times, found in ((models.listing_segments, 1, 40),):
+        before = reads.value
+        assert model(L.mapInArrow(counted, L.schema)).count() == found
+        assert reads.value - before <= times * len(rows)
