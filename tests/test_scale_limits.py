@@ -130,7 +130,7 @@ def test_models_read_the_listings_a_fixed_number_of_times(spark):
         for batch in batches:
             reads.add(batch.num_rows)
             yield batch
-    for model, times, found in ((models.listing_segments, 1, 40),):
+    for model, times, found in ((models.listing_segments, 1, 40), (models.booked_out_classifier, 2, 40)):
         before = reads.value
         assert model(L.mapInArrow(counted, L.schema)).count() == found
         assert reads.value - before <= times * len(rows)
