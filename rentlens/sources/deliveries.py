@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from rentlens.sources.raw import conform
 from rentlens.sources.store import TableStore
 
 RAW_LISTINGS = "raw/listings"
+# Deliveries loaded at the same time.
+AT_ONCE = 16
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
@@ -38,11 +41,16 @@ def load_deliveries(store: TableStore, deliveries: dict[str, tuple[int, str]]) -
     and return their names.
 
     The rows of a delivery and the record that it is loaded are published in one
-    step, so a load that stops at any point can be started again.
+    step, so a load that stops at any point can be started again.  Quoted line breaks
+    leave each file to a single task, so several deliveries are loaded side by side.
     """
     new = sorted(deliveries.keys() - store.applied(RAW_LISTINGS))
-    for name in new:
+
+    def load_one(name: str) -> None:
         load, path = deliveries[name]
         rows = read_delivery(store.spark, path).select(F.lit(load).cast("int").alias("load"), "*")
         store.replace_parts(RAW_LISTINGS, rows, F.lit(name), [name], applied=[name], cluster_by=["listing_id", "scraped_date"])
+
+    with ThreadPoolExecutor(AT_ONCE) as loads:
+        list(loads.map(load_one, new))
     return new

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from threading import Barrier
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from rentlens.operators.components import bipartite_components, connected_compon
 from rentlens.operators.upsert import upsert, upsert_from_other_loads
 from rentlens.plans import analytics, gold, models
 from rentlens.plans.warehouse import FACT, LISTINGS, Warehouse
+from rentlens.sources import deliveries
 from rentlens.sources.raw import RawInputs, read_table, table_path
 from rentlens.sources.store import TableStore
 from rentlens.streaming.listings import LGA_COUNTS, daily_prices, price_alerts
@@ -134,3 +136,15 @@ def test_models_read_the_listings_a_fixed_number_of_times(spark):
         before = reads.value
         assert model(L.mapInArrow(counted, L.schema)).count() == found
         assert reads.value - before <= times * len(rows)
+
+
+def test_deliveries_are_loaded_side_by_side(spark, scratch, monkeypatch):
+    for name in "abc":
+        (spark.range(3).select(F.col("id").alias("listing_id"), F.lit(name).alias("host_name"))
+         .coalesce(1).write.csv(f"{scratch}/{name}", header=True))
+    all_begun, read = Barrier(3, timeout=60), deliveries.read_delivery
+    monkeypatch.setattr(deliveries, "read_delivery", lambda *args: all_begun.wait() >= 0 and read(*args))
+    store, sent = TableStore(spark, f"{scratch}/tables"), {name: (1, f"{scratch}/{name}") for name in "abc"}
+    assert deliveries.load_deliveries(store, sent) == ["a", "b", "c"]
+    assert deliveries.load_deliveries(store, sent) == []
+    assert sorted((r.host_name, r.listing_id) for r in store.read(deliveries.RAW_LISTINGS).collect()) == [(n, i) for n in "abc" for i in range(3)]
