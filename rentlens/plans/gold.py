@@ -3,7 +3,9 @@ natural keys; the fact keeps one row per combination of dimension matches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.columns import normalize_name, surrogate_key
@@ -160,14 +162,15 @@ def fact_from_dimensions(listings: DataFrame, dm_suburb_df: DataFrame, dm_lga_df
     return unfolded(folded_from_dimensions(listings, dm_suburb_df, dm_lga_df, dm_property_df, dm_host_df))
 
 
-def fact_weighted(listings: DataFrame, lga_suburb: DataFrame, lga_code: DataFrame,
-                  dm_property_df: DataFrame, dm_host_df: DataFrame) -> DataFrame:
+def fact_weighted(listings: DataFrame, lga_suburb: DataFrame, lga_code: DataFrame, dm_property_df: DataFrame,
+                  dm_host_df: DataFrame, key: Callable[[str], Column] = surrogate_key) -> DataFrame:
     """The fact folded to one row per observation and geography match, with
     ``fact_weight`` = (property variants of the listing) x (versions of the
     host): the number of identical fact rows it stands for.
 
     Variant and version counts are aggregated per listing and per host
-    first, so the fan-out is never materialised."""
+    first, so the fan-out is never materialised.  ``key`` makes the host and
+    property keys from the ids."""
     geo = with_geography(listings.select("listing_id", "scraped_date", "price", "availability_30", "host_id",
                                          "listing_neighbourhood"), lga_suburb, lga_code)
     variants = dm_property_df.groupBy(F.col("listing_id").alias("_p_listing")).agg(F.count(F.lit(1)).alias("_pn"))
@@ -176,6 +179,6 @@ def fact_weighted(listings: DataFrame, lga_suburb: DataFrame, lga_code: DataFram
               .join(versions, geo["host_id"] == versions["_h_host"], "left"))
     return joined.select(
         "lga_key", "scraped_date", "price", "availability_30",
-        F.when(F.col("_hn").isNotNull(), surrogate_key("host_id")).alias("host_key"),
-        F.when(F.col("_pn").isNotNull(), surrogate_key("listing_id")).alias("property_key"),
+        F.when(F.col("_hn").isNotNull(), key("host_id")).alias("host_key"),
+        F.when(F.col("_pn").isNotNull(), key("listing_id")).alias("property_key"),
         (F.coalesce(F.col("_pn"), F.lit(1)) * F.coalesce(F.col("_hn"), F.lit(1))).cast("bigint").alias("fact_weight"))

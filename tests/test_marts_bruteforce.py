@@ -1,6 +1,8 @@
 """The weighted marts against a brute-force version that materialises every
 combination of dimension matches, on the smallest data folder."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +87,12 @@ def test_weighted_fact_equals_folded_fact(star):
     got = marts.dm_listing_neighbourhood(star.fact_weighted, star.dm_host, star.dm_property, AS_OF)
     expected = marts.dm_listing_neighbourhood(star.fact, star.dm_host, star.dm_property, AS_OF)
     _compare(got, expected, ["listing_neighbourhood_lga", "year", "month"])
+
+
+def test_reports_join_by_ids_instead_of_their_hashes(star, spark, small_dir):
+    fact, hosts, properties = star.by_ids()
+    _compare(marts.dm_property_type(fact, hosts, properties, AS_OF),
+             marts.dm_property_type(star.fact_weighted, star.dm_host, star.dm_property, AS_OF), [*marts.PROPERTY_GROUP, "year", "month"])
+    for report in (jobs.dm_listing_neighbourhood, jobs.dm_property_type, jobs.dm_host_neighbourhood):
+        plan = report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert not re.search(r"md5\(cast\((cast\()?(host|listing)_id", plan)
